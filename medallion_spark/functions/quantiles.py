@@ -49,29 +49,37 @@ def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
 
 
 def _bucketed(counts: DataFrame, buckets: int) -> DataFrame:
-    """Add an order-preserving bucket number to each non-null (group, value) row."""
-    present = counts.where(F.col(_VALUE).isNotNull())
+    """Add an order-preserving bucket number and a rank weight to each (group, value).
+
+    Null values keep their row with weight 0, so they take no rank.  Not filtering them
+    out keeps every use of ``counts`` on the one shuffle of the value counts.
+    """
+    weighted = counts.withColumn(
+        "_qweight", F.when(F.col(_VALUE).isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
+    )
     if buckets <= 1:
-        return present.withColumn(_BUCKET, F.lit(0))
+        return weighted.withColumn(_BUCKET, F.lit(0))
     cuts = [i / buckets for i in range(1, buckets)]
     # One row holding buckets - 1 boundaries: a broadcast of fixed size.
-    bounds = present.agg(
+    bounds = counts.agg(
         F.percentile_approx(F.col(_VALUE), cuts, 10 * buckets).alias("_qbounds")
     )
     return (
-        present.crossJoin(F.broadcast(bounds))
-        .withColumn(_BUCKET, F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))))
+        weighted.crossJoin(F.broadcast(bounds))
+        .withColumn(_BUCKET, F.coalesce(
+            F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))), F.lit(0)))
         .drop("_qbounds")
     )
 
 
 def _ranked(counts: DataFrame, buckets: int) -> DataFrame:
-    """Each distinct (group, value) with its rank interval [_qstart, _qend) and group size."""
+    """Each distinct (group, value) with its rank interval [_qstart, _qend) and the
+    group's number of non-null values ``_qn``."""
     rows = _bucketed(counts, buckets)
     running = Window.partitionBy(GROUP, _BUCKET).orderBy(_VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    rows = rows.withColumn("_qcum", F.sum(_COUNT).over(running))
+    rows = rows.withColumn("_qcum", F.sum("_qweight").over(running))
     totals = rows.groupBy(GROUP, _BUCKET).agg(F.max("_qcum").alias("_qbt"))
     lower = Window.partitionBy(GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
@@ -83,7 +91,7 @@ def _ranked(counts: DataFrame, buckets: int) -> DataFrame:
     return rows.join(totals, [GROUP, _BUCKET]).select(
         GROUP,
         _VALUE,
-        (F.col("_qoff") + F.col("_qcum") - F.col(_COUNT)).alias("_qstart"),
+        (F.col("_qoff") + F.col("_qcum") - F.col("_qweight")).alias("_qstart"),
         (F.col("_qoff") + F.col("_qcum")).alias("_qend"),
         "_qn",
     )

@@ -5,45 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion_spark.session import checkpoint_root
-
 # Dimensions up to this many rows are broadcast to the lookup join; above it the join
 # shuffles both sides on the natural key instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-_ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+# Rows of a dimension are spread over this many hash buckets for numbering.
+ID_BUCKETS = 64
 
 
-def dense_ids(df: DataFrame, order: list[str], id_col: str) -> DataFrame:
-    """Number the rows 1..n densely in the order of ``order`` without a one-task sort.
+def dense_ids(df: DataFrame, order: list[str], id_col: str, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Number distinct rows 1..n densely without sorting them all in one task.
 
-    The rows are range-partitioned and sorted in parallel, and each row takes its
-    partition number and its index inside the partition.  That numbered table is
-    checkpointed to the shared checkpoint folder, so both uses below read the same
-    partitioning even if tasks are recomputed or shuffle reads are coalesced.  Each
-    partition's row count then gives its offset (one row per partition, broadcast), and
-    a row's id is its partition's offset plus its index.  With a total order on
-    ``order`` (as for the distinct natural key of a dimension) the ids are the same on
-    every run over the same rows.
+    Rows are hashed on ``order`` into ``buckets`` buckets and numbered inside their
+    bucket in ``order``; each bucket's row count gives its offset (one row per bucket,
+    broadcast), and a row's id is its bucket's offset plus its number there.  Every
+    step is deterministic, so a recomputed task reproduces the same ids, and no task
+    holds more than one bucket.  Ids follow (bucket, ``order``), which is arbitrary but
+    stable for the same rows.
     """
-    checkpoint_root(df.sparkSession)
-    keys = [F.col(c).asc_nulls_last() for c in order]
-    part = F.spark_partition_id().cast("long")
-    numbered = df.orderBy(*keys).select(
-        "*",
-        part.alias("_part"),
-        (F.monotonically_increasing_id() - part * (1 << _ROW_INDEX_BITS)).alias("_idx"),
-    ).checkpoint(eager=True)
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).alias("_bucket")
+    rows = df.select("*", bucket)
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    numbered = rows.withColumn("_rn", F.row_number().over(within))
+    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_part",
+        "_bucket",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_off"),
     )
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        (F.col("_off") + F.col("_idx") + 1).cast("int").alias(id_col),
+    return numbered.join(F.broadcast(offsets), "_bucket").select(
+        (F.col("_off") + F.col("_rn")).cast("int").alias(id_col),
         *[F.col(c) for c in df.columns],
     )
 

@@ -78,84 +78,72 @@ def listing_report(spark: SparkSession, data_dir: str, view_name: str = "vw_list
 
 
 # --- reports --------------------------------------------------------------------
+# Reports read silver rows directly: they carry the same region, district, property
+# attributes and flags as the gold star joined back together, from one pruned scan.
 
 def region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.region_ranking(g.fact_listing, g.dim_location)
+    return R.region_ranking(silver_rows(spark, data_dir))
 
 
 def most_expensive_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.most_expensive_districts(g.fact_listing, g.dim_location)
+    return R.most_expensive_districts(silver_rows(spark, data_dir))
 
 
 def cheapest_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.cheapest_districts(g.fact_listing, g.dim_location)
+    return R.cheapest_districts(silver_rows(spark, data_dir))
 
 
 def district_unit_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.district_unit_price_medians(g.fact_listing, g.dim_location)
+    return R.district_unit_price_medians(silver_rows(spark, data_dir))
 
 
 def region_price_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.region_price_category(g.fact_listing, g.dim_location)
+    return R.region_price_category(silver_rows(spark, data_dir))
 
 
 def align_sale_rent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.sale_rent_counts(g.fact_listing, g.dim_location)
+    return R.sale_rent_counts(silver_rows(spark, data_dir))
 
 
 def sale_rent_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.sale_rent_share(g.fact_listing, g.dim_location)
+    return R.sale_rent_share(silver_rows(spark, data_dir))
 
 
 def price_step_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.price_step_by_rooms(g.fact_listing, g.dim_location)
+    return R.price_step_by_rooms(silver_rows(spark, data_dir))
 
 
 def price_by_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.price_by_floor(gold(spark, data_dir).fact_listing)
+    return R.price_by_floor(silver_rows(spark, data_dir))
 
 
 def price_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.price_by_building_type(g.fact_listing, g.dim_property)
+    return R.price_by_building_type(silver_rows(spark, data_dir))
 
 
 def metro_price_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.metro_price_by_rooms(g.fact_listing, g.dim_listing_attributes)
+    return R.metro_price_by_rooms(silver_rows(spark, data_dir))
 
 
 def common_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.common_sizes(gold(spark, data_dir).fact_listing)
+    return R.common_sizes(silver_rows(spark, data_dir))
 
 
 def price_distribution_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.price_distribution_by_seller(gold(spark, data_dir).fact_listing)
+    return R.price_distribution_by_seller(silver_rows(spark, data_dir))
 
 
 def district_unit_price_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.district_unit_price_by_region(g.fact_listing, g.dim_location)
+    return R.district_unit_price_by_region(silver_rows(spark, data_dir))
 
 
 def region_type_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.region_type_medians(g.fact_listing, g.dim_location)
+    return R.region_type_medians(silver_rows(spark, data_dir))
 
 
 def approx_region_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.approx_region_median(g.fact_listing, g.dim_location)
+    return R.approx_region_median(silver_rows(spark, data_dir))
 
 
 def approx_district_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
-    return R.approx_district_unit_price_quantiles(g.fact_listing, g.dim_location)
+    return R.approx_district_unit_price_quantiles(silver_rows(spark, data_dir))

@@ -53,14 +53,18 @@ def build_dim_location(silver: DataFrame) -> DataFrame:
 def build_gold(silver: DataFrame, dim_property: DataFrame | None = None,
                dim_location: DataFrame | None = None) -> Gold:
     """Build both dimensions, the fact (keys looked up NULL-safely against those same
-    dimensions) and the flag satellite.  Dimension sizes are counted so the lookups
-    broadcast only a dimension of checked size."""
+    dimensions) and the flag satellite, all lazily.
+
+    The lookups leave the join strategy to adaptive execution: a dimension whose
+    materialized size is below the broadcast threshold is broadcast, a larger one is
+    joined by shuffling, with skewed keys split.  Pass dimensions read back from storage
+    to reuse them and their size statistics."""
     prop = dim_property if dim_property is not None else build_dim_property(silver)
     loc = dim_location if dim_location is not None else build_dim_location(silver)
     fact = build_fact(
         silver,
-        [(prop, C.PROPERTY_KEYS, "property_dim_id", prop.count()),
-         (loc, C.LOCATION_KEYS, "location_dim_id", loc.count())],
+        [(prop, C.PROPERTY_KEYS, "property_dim_id", None),
+         (loc, C.LOCATION_KEYS, "location_dim_id", None)],
         C.FACT_COLUMNS,
     )
     satellite = build_satellite(silver, "listing_id", C.SATELLITE_FLAGS)
