@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from medallion_spark.operators import cleaning
+from medallion_spark.operators import quality as Q
+from medallion_spark.plans import checks as K
 from medallion_spark.plans import listings as L
 from medallion_spark.plans import reports as R
-from medallion_spark.sources.tables import read_listings
+from medallion_spark.sources import feed as FD
+from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings
 
 # The date the range checks of the quality jobs are evaluated at.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -147,3 +150,98 @@ def approx_region_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_district_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_district_unit_price_quantiles(silver_rows(spark, data_dir))
+
+
+# --- raw feed -------------------------------------------------------------------
+
+def feed_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.conform_types(read_feed_rows(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.quarantine(read_feed_rows(spark, data_dir))
+
+
+def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.file_validation(read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir))
+
+
+def feed_file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.file_load_status(read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir))
+
+
+def feed_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.repeated_lines(read_feed_rows(spark, data_dir))
+
+
+def feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.late_rows(read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir))
+
+
+def approx_distinct_listings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.approx_distinct_listings_by_region(read_feed_rows(spark, data_dir))
+
+
+# --- quality checks -------------------------------------------------------------
+
+def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_duplicates(read_feed_rows(spark, data_dir), "listing_id")
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(read_feed_rows(spark, data_dir), ["listing_id", "price_usd"])
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.per_file_primary_key(FD.id_profile(read_feed_rows(spark, data_dir)))
+
+
+def check_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_positive(read_listings(spark, data_dir), "price_usd")
+
+
+def bronze_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_empty(read_listings(spark, data_dir))
+
+
+def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.combine(K.silver_checks(silver_rows(spark, data_dir), DEFAULT_AS_OF))
+
+
+def check_non_negative_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_non_negative(silver_rows(spark, data_dir), "rooms")
+
+
+def check_build_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_year_range(silver_rows(spark, data_dir), "build_year", 1900, DEFAULT_AS_OF)
+
+
+def check_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.combine(K.natural_key_checks(gold(spark, data_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.combine(K.foreign_key_checks(gold(spark, data_dir)))
+
+
+def gold_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = silver_rows(spark, data_dir)
+    return Q.check_row_counts(silver, L.build_gold(silver).fact_listing)
+
+
+def gold_dimension_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = gold(spark, data_dir)
+    return Q.check_dimension_ratio(g.dim_property, g.fact_listing)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of every layer in one report (not enforced here)."""
+    bronze = read_listings(spark, data_dir)
+    feed = read_feed_rows(spark, data_dir)
+    silver = L.clean_listings(bronze)
+    return Q.quality_report({
+        "bronze": K.bronze_checks(bronze),
+        "feed": K.feed_checks(feed),
+        "silver": K.silver_checks(silver, DEFAULT_AS_OF),
+        "gold": K.gold_checks(silver, L.build_gold(silver)),
+    })
