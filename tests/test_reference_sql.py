@@ -7,8 +7,12 @@ from medallion_spark.plans import jobs
 from medallion_spark.plans.reference_sql import reference_sql, reference_sql_names
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+CASES = [(n, s) for n in reference_sql_names() for s in ("sf0.01", "odd")]
+# The sf0.1 feed holds the rejected files, so the feed jobs also run there.
+CASES += [(n, "sf0.1") for n in reference_sql_names() if n.startswith("feed_")]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
 def test_job_matches_reference_sql(spark, name, scale):
     import os
 
