@@ -73,6 +73,12 @@ FACT_COLUMNS = [
 ]
 
 
+_FIELD_TYPES = dict(LISTING_FIELDS)
+FACT_SCHEMA = T.StructType([
+    T.StructField(n, T.IntegerType() if n.endswith("_dim_id") else _FIELD_TYPES[n], True) for n in FACT_COLUMNS
+])
+
+
 def _satellite_flags() -> list[str]:
     flags = [f for f in FLAG_COLUMNS if f != "near_metro_mentioned"]
     at = flags.index("nearby_playground") + 1

@@ -11,12 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from medallion_spark import contracts as C
 
 from medallion_spark.operators import cleaning
 from medallion_spark.operators import quality as Q
 from medallion_spark.plans import checks as K
 from medallion_spark.plans import listings as L
 from medallion_spark.plans import reports as R
+from medallion_spark.plans import warehouse as WH
+from medallion_spark.session import scratch_dir
 from medallion_spark.sources import feed as FD
 from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings
 
@@ -245,3 +250,61 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver": K.silver_checks(silver, DEFAULT_AS_OF),
         "gold": K.gold_checks(silver, L.build_gold(silver)),
     })
+
+
+# --- loads ----------------------------------------------------------------------
+# Each load job writes into a new warehouse folder below the shared checkpoint folder
+# and returns what readers see there afterwards.
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    replaced = WH.bronze_load(wh, read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir))
+    if not replaced and wh.bronze.current() is None:
+        return spark.createDataFrame([], C.LISTING_SCHEMA)
+    return wh.read_bronze()
+
+
+def bronze_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of bronze: the limit is the feature of this preview."""
+    return read_listings(spark, data_dir).select(*C.LISTING_COLUMNS).limit(n)
+
+
+def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    WH.silver_load(wh, read_listings(spark, data_dir))
+    return wh.read_silver()
+
+
+def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    WH.gold_load(wh, silver_rows(spark, data_dir))
+    g = wh.read_gold()
+    rows = [(name, df.count()) for name, df in g.tables().items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = WH.warehouse_refresh(spark, data_dir, scratch_dir(spark, "warehouse"), as_of=DEFAULT_AS_OF)
+    return spark.createDataFrame([(r["table_name"], r["rows"], r["status"]) for r in result],
+                                 "table_name string, rows bigint, status string")
+
+
+def sale_segment_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact segmented by listing type, read it back, count each segment."""
+    path = scratch_dir(spark, "fact_segmented")
+    WH.write_segmented(gold(spark, data_dir).fact_listing, path, "listing_type")
+    back = WH.read_segmented(spark, path, C.FACT_SCHEMA, C.FACT_COLUMNS)
+    return back.groupBy("listing_type").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def gold_snapshot_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold twice and read all four tables through one pointer lookup: each
+    row names the table, the version it was read from and its row count."""
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    silver = silver_rows(spark, data_dir)
+    WH.gold_load(wh, silver)
+    version = wh.gold.current()
+    snapshot = wh.read_gold(version)
+    WH.gold_load(wh, silver)
+    rows = [(name, version, df.count()) for name, df in snapshot.tables().items()]
+    return spark.createDataFrame(rows, "table_name string, version string, rows bigint")
