@@ -308,3 +308,18 @@ def gold_snapshot_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     WH.gold_load(wh, silver)
     rows = [(name, version, df.count()) for name, df in snapshot.tables().items()]
     return spark.createDataFrame(rows, "table_name string, version string, rows bigint")
+
+
+def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write listings as the snapshot, merge the feed into it, return the snapshot."""
+    from medallion_spark.sources import snapshot as S
+
+    path = scratch_dir(spark, "listing_snapshot")
+    S.write_snapshot(read_listings(spark, data_dir), path)
+    return S.merge_latest(spark, path, read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
+
+
+def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from medallion_spark.plans.locations import spelling_variants
+
+    return spelling_variants(read_listings(spark, data_dir))
