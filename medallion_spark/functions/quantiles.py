@@ -29,6 +29,9 @@ _VALUE = "_qvalue"
 _COUNT = "_qcount"
 _BUCKET = "_qbucket"
 DEFAULT_BUCKETS = 64
+# Inputs up to this many rows fit one window partition per group comfortably, so they
+# use a single bucket.
+SINGLE_BUCKET_ROWS = 100_000
 
 
 def group_key(by: list[str]) -> Column:
@@ -48,7 +51,7 @@ def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     )
 
 
-def _bucketed(counts: DataFrame, buckets: int) -> DataFrame:
+def _bucketed(counts: DataFrame, buckets: int, single_bucket_rows: int = SINGLE_BUCKET_ROWS) -> DataFrame:
     """Add an order-preserving bucket number and a rank weight to each (group, value).
 
     Null values keep their row with weight 0, so they take no rank.  Not filtering them
@@ -60,22 +63,25 @@ def _bucketed(counts: DataFrame, buckets: int) -> DataFrame:
     if buckets <= 1:
         return weighted.withColumn(_BUCKET, F.lit(0))
     cuts = [i / buckets for i in range(1, buckets)]
-    # One row holding buckets - 1 boundaries: a broadcast of fixed size.
+    # One row holding buckets - 1 boundaries and the input's row count: a broadcast of
+    # fixed size.  Reading the count column keeps this branch on the same shuffle as
+    # the others.
     bounds = counts.agg(
-        F.percentile_approx(F.col(_VALUE), cuts, 10 * buckets).alias("_qbounds")
+        F.percentile_approx(F.col(_VALUE), cuts, 10 * buckets).alias("_qbounds"),
+        F.sum(_COUNT).alias("_qrows"),
     )
     return (
         weighted.crossJoin(F.broadcast(bounds))
-        .withColumn(_BUCKET, F.coalesce(
-            F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))), F.lit(0)))
-        .drop("_qbounds")
+        .withColumn(_BUCKET, F.when(F.col("_qrows") <= single_bucket_rows, F.lit(0)).otherwise(
+            F.coalesce(F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))), F.lit(0))))
+        .drop("_qbounds", "_qrows")
     )
 
 
-def _ranked(counts: DataFrame, buckets: int) -> DataFrame:
+def _ranked(counts: DataFrame, buckets: int, single_bucket_rows: int) -> DataFrame:
     """Each distinct (group, value) with its rank interval [_qstart, _qend) and the
     group's number of non-null values ``_qn``."""
-    rows = _bucketed(counts, buckets)
+    rows = _bucketed(counts, buckets, single_bucket_rows)
     running = Window.partitionBy(GROUP, _BUCKET).orderBy(_VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -102,8 +108,9 @@ def _position(q: float) -> Column:
     return F.lit(Decimal(repr(q))) * (F.col("_qn") - F.lit(1))
 
 
-def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int) -> DataFrame:
-    ranked = _ranked(counts, buckets)
+def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
+           single_bucket_rows: int) -> DataFrame:
+    ranked = _ranked(counts, buckets, single_bucket_rows)
     holds = []
     aggs = []
     for name, q in quantiles.items():
@@ -139,6 +146,7 @@ def grouped_quantiles(
     minimum: str | None = None,
     maximum: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_bucket_rows: int = SINGLE_BUCKET_ROWS,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
@@ -160,7 +168,7 @@ def grouped_quantiles(
     if not summary_aggs:
         summary_aggs.append(F.lit(None).alias("_qnone"))
     groups = counts.groupBy(GROUP).agg(*summary_aggs)
-    result = groups.join(_exact(counts, quantiles, buckets), GROUP, "left")
+    result = groups.join(_exact(counts, quantiles, buckets, single_bucket_rows), GROUP, "left")
     keep = [c for c in (count, minimum, maximum) if c]
     key_cols = [F.col(f"{GROUP}.{c}").alias(c) for c in by] if by else []
     return result.select(*key_cols, *keep, *quantiles.keys())

@@ -119,7 +119,8 @@ def test_price_step_recorded_sequence(spark):
     assert [r.percentage_increase for r in out] == ["%", "45.88%", "48.39%", "28.70%", "25.00%", "35.14%"]
 
 
-def test_quartiles_match_brute_force_with_a_hot_group(spark):
+@pytest.mark.parametrize("single_bucket_rows", [0, 10**9])
+def test_quartiles_match_brute_force_with_a_hot_group(spark, single_bucket_rows):
     import random
 
     import numpy as np
@@ -132,7 +133,8 @@ def test_quartiles_match_brute_force_with_a_hot_group(spark):
     rows += [("g1", None), (None, Decimal("3.50")), (None, Decimal("1.25")), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v decimal(12,2)")
     qs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "lo": 0.0, "hi": 1.0}
-    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", qs, count="n", buckets=16).collect()}
+    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", qs, count="n", buckets=16,
+                                                 single_bucket_rows=single_bucket_rows).collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
