@@ -97,6 +97,7 @@ def _ranked(counts: DataFrame, buckets: int, single_bucket_rows: int) -> DataFra
     return rows.join(totals, [GROUP, _BUCKET]).select(
         GROUP,
         _VALUE,
+        _COUNT,
         (F.col("_qoff") + F.col("_qcum") - F.col("_qweight")).alias("_qstart"),
         (F.col("_qoff") + F.col("_qcum")).alias("_qend"),
         "_qn",
@@ -109,10 +110,9 @@ def _position(q: float) -> Column:
 
 
 def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
-           single_bucket_rows: int) -> DataFrame:
+           single_bucket_rows: int, summary: list[Column]) -> DataFrame:
     ranked = _ranked(counts, buckets, single_bucket_rows)
-    holds = []
-    aggs = []
+    aggs = list(summary)
     for name, q in quantiles.items():
         if not 0.0 <= q <= 1.0:
             raise ValueError(f"quantile {name}={q} is outside [0, 1]")
@@ -120,23 +120,35 @@ def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
         lo, hi = F.floor(pos), F.ceil(pos)
         lo_here = (F.col("_qstart") <= lo) & (lo < F.col("_qend"))
         hi_here = (F.col("_qstart") <= hi) & (hi < F.col("_qend"))
-        holds += [lo_here, hi_here]
         aggs += [
             F.max(F.when(lo_here, F.col(_VALUE))).alias(f"_lo_{name}"),
             F.max(F.when(hi_here, F.col(_VALUE))).alias(f"_hi_{name}"),
             F.max(pos - F.floor(pos)).alias(f"_fr_{name}"),
         ]
-    wanted = holds[0]
-    for h in holds[1:]:
-        wanted = wanted | h
-    picked = ranked.where(wanted).groupBy(GROUP).agg(*aggs)
-    out = [F.col(GROUP)]
+    # Every (group, value) row takes part, so groups whose values are all null keep
+    # their row; the aggregate combines partial results before its shuffle.
+    picked = ranked.groupBy(GROUP).agg(*aggs)
+    out = [F.col(GROUP)] + [F.col(c) for c in picked.columns if c != GROUP and not c.startswith("_")]
     for name in quantiles:
         lo_v, hi_v, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         out.append((lo_v + (hi_v - lo_v) * frac).cast("double").alias(name))
     return picked.select(*out)
 
 
+def estimated_rows_small(df: DataFrame, limit_bytes: int) -> bool:
+    """Whether Catalyst's size estimate of ``df`` is at most ``limit_bytes``; decided
+    from plan statistics (file sizes for scans), without running a job."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size)) <= limit_bytes
+    except Exception:
+        return False
+
+
+# Inputs whose estimated size is at most this use one bucket and skip the boundary sketch.
+SINGLE_BUCKET_BYTES = 64 * 1024 * 1024
+
+
 def grouped_quantiles(
     df: DataFrame,
     by: list[str],
@@ -156,19 +168,21 @@ def grouped_quantiles(
     per entry of ``quantiles``: with the group's ``n`` non-null values sorted, the value
     at position ``q * (n - 1)`` interpolated linearly between neighbours, or null when
     the group has no non-null value.
+
+    Inputs small by Catalyst's estimate use a single bucket and skip the boundary
+    sketch; larger ones are spread over ``buckets`` value ranges (see module notes).
     """
+    if buckets > 1 and estimated_rows_small(df, SINGLE_BUCKET_BYTES):
+        buckets = 1
     counts = _value_counts(df, by, value)
-    summary_aggs = []
+    summary = []
     if count:
-        summary_aggs.append(F.sum(_COUNT).alias(count))
+        summary.append(F.sum(_COUNT).alias(count))
     if minimum:
-        summary_aggs.append(F.min(_VALUE).alias(minimum))
+        summary.append(F.min(_VALUE).alias(minimum))
     if maximum:
-        summary_aggs.append(F.max(_VALUE).alias(maximum))
-    if not summary_aggs:
-        summary_aggs.append(F.lit(None).alias("_qnone"))
-    groups = counts.groupBy(GROUP).agg(*summary_aggs)
-    result = groups.join(_exact(counts, quantiles, buckets, single_bucket_rows), GROUP, "left")
+        summary.append(F.max(_VALUE).alias(maximum))
+    result = _exact(counts, quantiles, buckets, single_bucket_rows, summary)
     keep = [c for c in (count, minimum, maximum) if c]
     key_cols = [F.col(f"{GROUP}.{c}").alias(c) for c in by] if by else []
     return result.select(*key_cols, *keep, *quantiles.keys())
