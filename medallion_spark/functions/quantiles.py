@@ -110,7 +110,7 @@ def _position(q: float) -> Column:
 
 
 def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
-           single_bucket_rows: int, summary: list[Column]) -> DataFrame:
+           single_bucket_rows: int, summary: list[Column], summary_names: list[str]) -> DataFrame:
     ranked = _ranked(counts, buckets, single_bucket_rows)
     aggs = list(summary)
     for name, q in quantiles.items():
@@ -128,7 +128,7 @@ def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
     # Every (group, value) row takes part, so groups whose values are all null keep
     # their row; the aggregate combines partial results before its shuffle.
     picked = ranked.groupBy(GROUP).agg(*aggs)
-    out = [F.col(GROUP)] + [F.col(c) for c in picked.columns if c != GROUP and not c.startswith("_")]
+    out = [F.col(GROUP)] + [F.col(c) for c in summary_names]
     for name in quantiles:
         lo_v, hi_v, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         out.append((lo_v + (hi_v - lo_v) * frac).cast("double").alias(name))
@@ -182,8 +182,8 @@ def grouped_quantiles(
         summary.append(F.min(_VALUE).alias(minimum))
     if maximum:
         summary.append(F.max(_VALUE).alias(maximum))
-    result = _exact(counts, quantiles, buckets, single_bucket_rows, summary)
     keep = [c for c in (count, minimum, maximum) if c]
+    result = _exact(counts, quantiles, buckets, single_bucket_rows, summary, keep)
     key_cols = [F.col(f"{GROUP}.{c}").alias(c) for c in by] if by else []
     return result.select(*key_cols, *keep, *quantiles.keys())
 
