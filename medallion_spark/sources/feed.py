@@ -38,12 +38,26 @@ def bad_columns(columns: list[str] | None = None) -> Column:
 
 def conform_types(feed: DataFrame) -> DataFrame:
     """Every feed row typed: ``file_id``, ``line_no``, the 50 columns (null where
-    conversion fails) and ``bad_columns``.  One projection; no shuffle."""
+    conversion fails) and ``bad_columns``.  No shuffle.
+
+    Each conversion is computed once, next to its raw text, and the failure flags are
+    read off the pair in a second projection; the generated code stays small and
+    every converted value is evaluated a single time.
+    """
     conv = conversions()
-    return feed.select(
+    paired = feed.select(
+        *LINE_KEY,
+        *[typed.alias(f"_t_{name}") for name, typed, _ in conv],
+        *[F.col(name).alias(f"_r_{name}") for name, _, _ in conv],
+    )
+    failing = F.array_compact(F.array(*[
+        F.when(F.col(f"_r_{name}").isNotNull() & F.col(f"_t_{name}").isNull(), F.lit(name))
+        for name, _, _ in conv
+    ]))
+    return paired.select(
         *LINE_KEY,
-        *[typed.alias(name) for name, typed, _ in conv],
-        F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, _, bad in conv])).alias("bad_columns"),
+        *[F.col(f"_t_{name}").alias(name) for name, _, _ in conv],
+        failing.alias("bad_columns"),
     )
 
 
