@@ -29,6 +29,8 @@ _VALUE = "_qvalue"
 _COUNT = "_qcount"
 _BUCKET = "_qbucket"
 DEFAULT_BUCKETS = 64
+# Upper limit on buckets: each (group, value) row is placed by scanning the boundaries.
+MAX_BUCKETS = 256
 # Inputs up to this many rows fit one window partition per group comfortably, so they
 # use a single bucket.
 SINGLE_BUCKET_ROWS = 100_000
@@ -135,6 +137,16 @@ def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
     return picked.select(*out)
 
 
+def _session_buckets(df: DataFrame) -> int:
+    """At least DEFAULT_BUCKETS, and the session's shuffle partitions up to MAX_BUCKETS,
+    so a bigger cluster spreads a hot group wider."""
+    try:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        parts = DEFAULT_BUCKETS
+    return min(MAX_BUCKETS, max(DEFAULT_BUCKETS, parts))
+
+
 def estimated_rows_small(df: DataFrame, limit_bytes: int) -> bool:
     """Whether Catalyst's size estimate of ``df`` is at most ``limit_bytes``; decided
     from plan statistics (file sizes for scans), without running a job."""
@@ -157,7 +169,7 @@ def grouped_quantiles(
     count: str | None = None,
     minimum: str | None = None,
     maximum: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     single_bucket_rows: int = SINGLE_BUCKET_ROWS,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
@@ -172,6 +184,8 @@ def grouped_quantiles(
     Inputs small by Catalyst's estimate use a single bucket and skip the boundary
     sketch; larger ones are spread over ``buckets`` value ranges (see module notes).
     """
+    if buckets is None:
+        buckets = _session_buckets(df)
     if buckets > 1 and estimated_rows_small(df, SINGLE_BUCKET_BYTES):
         buckets = 1
     counts = _value_counts(df, by, value)
@@ -195,7 +209,7 @@ def grouped_median(
     name: str = "median",
     count: str | None = None,
     more_than: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated median per group, optionally keeping groups with more than
     ``more_than`` rows (rows with a null value count)."""
@@ -237,7 +251,7 @@ def grouped_medians(
     by: list[str],
     values: dict[str, str],
     count: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact medians of several value columns per group: ``values`` maps each output
     name to its value column.  The per-column results join on the group key, null

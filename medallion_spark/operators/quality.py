@@ -77,6 +77,41 @@ def row_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
     return counted.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
 
 
+def keyed_rules(df: DataFrame, key: str, rules: list[RowRule], not_empty: str | None = None,
+                duplicates: str | None = None, primary_key: str | None = None) -> DataFrame:
+    """Row rules plus key checks of one table in a single pass.
+
+    Rows are counted per ``key`` value together with each rule's violations (the
+    partial aggregate runs before the shuffle, so a hot key is one row per task); a
+    second, one-row aggregation then yields: ``not_empty`` (FAIL on no rows),
+    ``duplicates`` (surplus rows over distinct keys, null one value; WARN),
+    ``primary_key`` (null keys plus keys on several rows; FAIL) and every rule.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.coalesce(r.violates, F.lit(False))).alias(f"_r{i}") for i, r in enumerate(rules)],
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_surplus"),
+        (F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
+         + F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1))).alias("_pk"),
+        *[F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(f"_r{i}") for i in range(len(rules))],
+    )
+    rows = []
+    if not_empty:
+        rows.append(F.struct(*_row(not_empty, F.col("_rows"), _fail_if(F.col("_rows") == 0))))
+    if duplicates:
+        rows.append(F.struct(*_row(duplicates, F.col("_surplus"), _warn_if(F.col("_surplus") > 0))))
+    for i, r in enumerate(rules):
+        observed = F.col(f"_r{i}")
+        status = _fail_if(observed > 0) if r.severity == "FAIL" else _warn_if(observed > 0)
+        rows.append(F.struct(*_row(r.name, observed, status)))
+    if primary_key:
+        rows.append(F.struct(*_row(primary_key, F.col("_pk"), _fail_if(F.col("_pk") > 0))))
+    return totals.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
+
+
 def positive_rule(column: str, name: str = "positive_price") -> RowRule:
     return RowRule(name, F.col(column) <= 0)
 

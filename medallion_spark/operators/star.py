@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 # shuffles both sides on the natural key instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Rows of a dimension are spread over this many hash buckets for numbering.
+# Rows of a dimension are spread over at least this many hash buckets for numbering,
+# and over as many as the session's shuffle partitions when those are more.
 ID_BUCKETS = 64
 
 
-def dense_ids(df: DataFrame, order: list[str], id_col: str, buckets: int = ID_BUCKETS) -> DataFrame:
+def _default_buckets(df: DataFrame) -> int:
+    try:
+        return max(ID_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return ID_BUCKETS
+
+
+def dense_ids(df: DataFrame, order: list[str], id_col: str, buckets: int | None = None) -> DataFrame:
     """Number distinct rows 1..n densely without sorting them all in one task.
 
     Rows are hashed on ``order`` into ``buckets`` buckets and numbered inside their
@@ -23,6 +31,7 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str, buckets: int = ID_BU
     holds more than one bucket.  Ids follow (bucket, ``order``), which is arbitrary but
     stable for the same rows.
     """
+    buckets = buckets or _default_buckets(df)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).alias("_bucket")
     rows = df.select("*", bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])

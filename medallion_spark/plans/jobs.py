@@ -240,15 +240,20 @@ def gold_dimension_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check of every layer in one report (not enforced here)."""
+    """Every check of every layer in one report (reported, not enforced here).
+
+    The gold tables are staged once in a new warehouse folder and checked as written,
+    as a load checks them before publishing."""
     bronze = read_listings(spark, data_dir)
     feed = read_feed_rows(spark, data_dir)
     silver = L.clean_listings(bronze)
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    staged = WH.stage_gold(wh, silver, wh.gold.new_version())
     return Q.quality_report({
         "bronze": K.bronze_checks(bronze),
         "feed": K.feed_checks(feed),
         "silver": K.silver_checks(silver, DEFAULT_AS_OF),
-        "gold": K.gold_checks(silver, L.build_gold(silver)),
+        "gold": K.gold_checks(silver, staged),
     })
 
 

@@ -119,42 +119,55 @@ def silver_load(wh: Warehouse, bronze: DataFrame, loaded_at: dt.datetime | None
     return full_refresh(wh.silver, {"listings": build_silver(bronze, at)}, checks=checks, on_step=on_step)
 
 
-def gold_load(wh: Warehouse, silver: DataFrame,
-              checks: Callable[[Gold], list[DataFrame]] | None = None,
-              on_step: StepHook | None = None) -> str:
-    """Rebuild the four gold tables as one unit and publish them together.
+def stage_gold(wh: Warehouse, silver: DataFrame, version: str, on_step: StepHook | None = None) -> Gold:
+    """Write the four gold tables of one load into ``version`` (unpublished) and return
+    them as read back.
 
     Both dimensions are written first and read back; the fact looks its keys up in
     those written dimensions, broadcasting a dimension only when its counted size is
-    small.  Primary, natural and foreign keys and required columns are checked on the
-    written tables before the one pointer switch; any failure keeps the old gold.
+    small.
     """
     def step(name: str) -> None:
         if on_step is not None:
             on_step(name)
 
+    store = wh.gold
+    step("write:gold.dimensions")
+    store.write(version, "dim_property", build_dim_property(silver))
+    store.write(version, "dim_location", build_dim_location(silver))
+    prop = store.read("dim_property", version=version)
+    loc = store.read("dim_location", version=version)
+    step("write:gold.fact_listing")
+    fact = build_fact(silver, [
+        (prop, C.PROPERTY_KEYS, "property_dim_id", prop.count()),
+        (loc, C.LOCATION_KEYS, "location_dim_id", loc.count()),
+    ], C.FACT_COLUMNS)
+    store.write(version, "fact_listing", fact)
+    step("write:gold.dim_listing_attributes")
+    store.write(version, "dim_listing_attributes", build_satellite(silver, "listing_id", C.SATELLITE_FLAGS))
+    return wh.read_gold(version)
+
+
+def gold_load(wh: Warehouse, silver: DataFrame,
+              checks: Callable[[Gold], list[DataFrame]] | None = None,
+              on_step: StepHook | None = None) -> str:
+    """Rebuild the four gold tables as one unit and publish them together.
+
+    The tables are staged in a new version (``stage_gold``); primary, natural and
+    foreign keys and required columns are checked on the written tables before the one
+    pointer switch, and any failure keeps the old gold.
+    """
     store = wh.gold
     version = store.new_version()
     try:
-        step("write:gold.dimensions")
-        store.write(version, "dim_property", build_dim_property(silver))
-        store.write(version, "dim_location", build_dim_location(silver))
-        prop = store.read("dim_property", version=version)
-        loc = store.read("dim_location", version=version)
-        step("write:gold.fact_listing")
-        fact = build_fact(silver, [
-            (prop, C.PROPERTY_KEYS, "property_dim_id", prop.count()),
-            (loc, C.LOCATION_KEYS, "location_dim_id", loc.count()),
-        ], C.FACT_COLUMNS)
-        store.write(version, "fact_listing", fact)
-        step("write:gold.dim_listing_attributes")
-        store.write(version, "dim_listing_attributes", build_satellite(silver, "listing_id", C.SATELLITE_FLAGS))
-        written = wh.read_gold(version)
-        step("check:gold")
+        written = stage_gold(wh, silver, version, on_step)
+        if on_step is not None:
+            on_step("check:gold")
         report = Q.quality_report({"gold": K.gold_constraint_checks(written)
                                    + (checks(written) if checks else [])})
         Q.enforce(report)
-        step("publish:gold")
+        if on_step is not None:
+            on_step("publish:gold")
         store.publish(version)
     except BaseException:
         if store.current() != version:
