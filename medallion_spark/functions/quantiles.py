@@ -181,13 +181,12 @@ def grouped_quantiles(
     at position ``q * (n - 1)`` interpolated linearly between neighbours, or null when
     the group has no non-null value.
 
-    Inputs small by Catalyst's estimate use a single bucket and skip the boundary
-    sketch; larger ones are spread over ``buckets`` value ranges (see module notes).
+    Without ``buckets``, inputs small by Catalyst's estimate use a single bucket and skip
+    the boundary sketch, and larger ones are spread over as many value ranges as the
+    session has shuffle partitions (64 to 256; see module notes).
     """
     if buckets is None:
-        buckets = _session_buckets(df)
-    if buckets > 1 and estimated_rows_small(df, SINGLE_BUCKET_BYTES):
-        buckets = 1
+        buckets = 1 if estimated_rows_small(df, SINGLE_BUCKET_BYTES) else _session_buckets(df)
     counts = _value_counts(df, by, value)
     summary = []
     if count:

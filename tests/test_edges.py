@@ -238,3 +238,26 @@ def test_quarantine_lists_failing_fields_once(spark):
     assert q == [(2, "price_usd", "45 000"), (2, "rooms", "3.0")]
     typed = {r.line_no: r.bad_columns for r in FD.conform_types(feed).collect()}
     assert typed[1] == [] and typed[2] == ["price_usd", "rooms"]
+
+
+def test_bucketed_medians_on_skewed_listings_match_brute_force(spark, sf001):
+    import numpy as np
+
+    from medallion_spark.functions.quantiles import grouped_quantiles
+    from medallion_spark.plans.listings import clean_listings
+    from medallion_spark.sources.tables import read_listings
+
+    sales = clean_listings(read_listings(spark, sf001)).where(F.col("listing_type") == "Sale")
+    # Skew made for the test: 88 of every 100 listings move into one region.
+    skewed = sales.withColumn("region", F.when(F.pmod(F.xxhash64("listing_id"), F.lit(100)) < 88,
+                                               F.lit("Hot")).otherwise(F.col("region")))
+    got = {r.region: r for r in grouped_quantiles(skewed, ["region"], "price_usd", {"m": 0.5, "q": 0.9},
+                                                  count="n", buckets=32, single_bucket_rows=0).collect()}
+    values = {}
+    for r in skewed.select("region", "price_usd").collect():
+        values.setdefault(r.region, []).append(float(r.price_usd))
+    assert set(got) == set(values)
+    for region, vals in values.items():
+        assert got[region].n == len(vals)
+        assert abs(got[region].m - float(np.quantile(vals, 0.5))) < 1e-6
+        assert abs(got[region].q - float(np.quantile(vals, 0.9))) < 1e-6
