@@ -45,6 +45,12 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+TYPED_SCHEMA = T.StructType(
+    FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields
+    + [T.StructField("batch", T.IntegerType(), True), T.StructField("scrape_week", T.DateType(), True)]
+)
+
+
 def week_start(date_col: str = "date_scraped"):
     """The Monday on or before the date."""
     return F.date_trunc("week", F.col(date_col)).cast("date")
@@ -92,12 +98,16 @@ class FeedIngest:
         if not fs.rename(src, dst):
             raise OSError(f"could not publish {tmp} as {final}")
 
-    def _write_batch(self, df: DataFrame, table_dir: str, batch_id: int) -> None:
+    def _write_batch(self, df: DataFrame, table_dir: str, batch_id: int,
+                     partition_by: list[str] | None = None) -> None:
         final = f"{table_dir}/batch={batch_id}"
         if self._exists(final):
             return
         tmp = f"{table_dir}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        df.write.parquet(tmp)
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(tmp)
         self._commit_folder(tmp, final)
 
     # -- the per-batch work -------------------------------------------------------
@@ -108,21 +118,22 @@ class FeedIngest:
         good_files = self.manifest().where(FD.header_ok()).select("file_id")
         typed = FD.conform_types(batch.join(good_files, "file_id", "left_semi"))
         clean = typed.where(F.size("bad_columns") == 0).drop("bad_columns").dropDuplicates(FD.LINE_KEY)
-        self._write_batch(clean, self.typed_dir, batch_id)
+        # Partitioned by scrape week, so recounting a week reads only its folders.
+        self._write_batch(clean.withColumn("scrape_week", week_start()), self.typed_dir, batch_id, ["scrape_week"])
         self._write_batch(FD.quarantine(batch), self.quarantine_dir, batch_id)
         self._refresh_weeks(batch_id)
 
     def _refresh_weeks(self, batch_id: int) -> None:
         """Recompute the weekly counts of every week this batch touched."""
         batch_rows = self.read_typed().where(F.col("_batch") == batch_id)
-        weeks = (batch_rows.where((F.col("listing_type") == "Sale") & F.col("date_scraped").isNotNull())
-                 .select(week_start().alias("week_start")).distinct())
+        weeks = (batch_rows.where((F.col("listing_type") == "Sale") & F.col("scrape_week").isNotNull())
+                 .select(F.col("scrape_week").alias("week_start")).distinct())
         final = f"{self.weekly_dir}/batch={batch_id}"
         if self._exists(final):
             return
         touched = [r["week_start"] for r in weeks.collect()]
         tmp = f"{self.weekly_dir}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        counts = weekly_region_counts(self.read_typed().where(week_start().isin(touched))) if touched else None
+        counts = weekly_region_counts(self.read_typed().where(F.col("scrape_week").isin(touched))) if touched else None
         if counts is None:
             counts = self.spark.createDataFrame([], "region string, week_start date, lines bigint, listings bigint")
         counts.withColumn("_asof_batch", F.lit(batch_id)).write.parquet(tmp)
@@ -152,8 +163,9 @@ class FeedIngest:
     def read_typed(self) -> DataFrame:
         if not self._exists(self.typed_dir):
             schema = T.StructType(FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields)
-            return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("int"))
-        return self.spark.read.parquet(self.typed_dir).withColumnRenamed("batch", "_batch")
+            return (self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("int"))
+                    .withColumn("scrape_week", F.lit(None).cast("date")))
+        return self.spark.read.schema(TYPED_SCHEMA).parquet(self.typed_dir).withColumnRenamed("batch", "_batch")
 
     def ingested(self) -> DataFrame:
         """The typed table: one row per good distinct line."""
