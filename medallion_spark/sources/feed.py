@@ -77,12 +77,21 @@ def quarantine(feed: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(feed: DataFrame, files: DataFrame) -> DataFrame:
+def clean_lines(feed: DataFrame, files: DataFrame, require: Column | None = None) -> DataFrame:
     """Distinct lines of files with a correct header that convert with no violation:
-    ``file_id``, ``line_no`` and the 50 typed columns."""
+    ``file_id``, ``line_no`` and the 50 typed columns; ``require`` adds a condition on
+    the typed row.
+
+    Rows equal in (file_id, line_no) are identical copies, so removing whole-row
+    duplicates keeps one row per line; it hashes the rows (no sort) after every filter
+    has run.
+    """
     good_files = files.where(header_ok()).select("file_id")
     typed = conform_types(feed.join(good_files, "file_id", "left_semi"))
-    return typed.where(F.size("bad_columns") == 0).drop("bad_columns").dropDuplicates(LINE_KEY)
+    keep = F.size("bad_columns") == 0
+    if require is not None:
+        keep = keep & require
+    return typed.where(keep).drop("bad_columns").distinct()
 
 
 def header_ok(column: str = "header") -> Column:

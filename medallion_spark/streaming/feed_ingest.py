@@ -117,7 +117,8 @@ class FeedIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         good_files = self.manifest().where(FD.header_ok()).select("file_id")
         typed = FD.conform_types(batch.join(good_files, "file_id", "left_semi"))
-        clean = typed.where(F.size("bad_columns") == 0).drop("bad_columns").dropDuplicates(FD.LINE_KEY)
+        # Rows equal in (file_id, line_no) are identical copies: whole-row distinct.
+        clean = typed.where(F.size("bad_columns") == 0).drop("bad_columns").distinct()
         # Partitioned by scrape week, so recounting a week reads only its folders.
         self._write_batch(clean.withColumn("scrape_week", week_start()), self.typed_dir, batch_id, ["scrape_week"])
         self._write_batch(FD.quarantine(batch), self.quarantine_dir, batch_id)
