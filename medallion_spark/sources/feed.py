@@ -171,7 +171,9 @@ def late_rows(files: DataFrame, feed: DataFrame, late_days: int = 7) -> DataFram
     scraped, _ = convert(F.col("date_scraped"), dict(C.LISTING_FIELDS)["date_scraped"])
     lines = feed.groupBy(*LINE_KEY).agg(F.max(scraped).alias("_scraped"))
     per_day = lines.groupBy("file_id", "_scraped").agg(F.count(F.lit(1)).alias("_n"))
-    landed = files.select("file_id", F.to_date(F.col("landed_at")).alias("_landed"))
+    # The UTC calendar day of the landing instant, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
+    landed = files.select("file_id", utc_day.alias("_landed"))
     delay = F.datediff(F.col("_landed"), F.col("_scraped"))
     joined = landed.join(per_day, "file_id", "left")
     return joined.groupBy("file_id").agg(

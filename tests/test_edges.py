@@ -261,3 +261,24 @@ def test_bucketed_medians_on_skewed_listings_match_brute_force(spark, sf001):
         assert got[region].n == len(vals)
         assert abs(got[region].m - float(np.quantile(vals, 0.5))) < 1e-6
         assert abs(got[region].q - float(np.quantile(vals, 0.9))) < 1e-6
+
+
+def test_landing_day_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from medallion_spark import contracts as C
+
+    # A made-up file landing just after midnight UTC, with a line scraped 8 days earlier.
+    files = spark.createDataFrame(
+        [(1, dt.datetime(2025, 9, 18, 0, 30, tzinfo=dt.timezone.utc))], "file_id bigint, landed_at timestamp")
+    schema = "file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in C.LISTING_COLUMNS)
+    line = {c: None for c in C.LISTING_COLUMNS}
+    line["date_scraped"] = "2025-09-10"
+    feed = spark.createDataFrame([(1, 2, *line.values())], schema)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = FD.late_rows(files, feed).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row.lines, row.late_lines, row.max_delay_days) == (1, 1, 8)
