@@ -66,3 +66,12 @@ def test_failed_gold_check_keeps_previous_gold(spark, sf0001):
         raised = True
     assert raised and wh.gold.current() == version
     assert wh.read_gold().fact_listing.count() == silver.count()
+
+
+def test_reports_from_gold_equal_reports_from_silver(spark, sf0001):
+    silver = clean_listings(read_listings(spark, sf0001))
+    g = build_gold(silver)
+    rows = R.listing_rows_from_gold(g.fact_listing, g.dim_location, g.dim_property, g.dim_listing_attributes)
+    for report in (R.region_ranking, R.price_by_building_type, R.metro_price_by_rooms, R.sale_rent_share):
+        a, b = report(rows), report(silver)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
