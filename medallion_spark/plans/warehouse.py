@@ -110,6 +110,22 @@ def bronze_load(wh: Warehouse, files: DataFrame, feed: DataFrame,
     return True
 
 
+def bronze_load_csv(wh: Warehouse, path: str, multi_line: bool = True,
+                    checks: Callable[[dict[str, DataFrame]], None] | None = None,
+                    on_step: StepHook | None = None) -> str:
+    """Load one CSV drop (a file or a folder of files) into bronze as a full refresh.
+
+    The read is strict (declared columns, header in order, malformed rows fail) and
+    every field goes through the strict conversion; any failure rejects the whole
+    load and leaves the published bronze as it was.  Returns the published version.
+    """
+    from medallion_spark.sources.csv import load_csv
+
+    rows = load_csv(wh.spark, path, multi_line)
+    return full_refresh(wh.bronze, {"listings": rows}, checks=checks,
+                        schemas={"listings": C.LISTING_SCHEMA}, on_step=on_step)
+
+
 def silver_load(wh: Warehouse, bronze: DataFrame, loaded_at: dt.datetime | None = None,
                 checks: Callable[[dict[str, DataFrame]], None] | None = None,
                 on_step: StepHook | None = None) -> str:
