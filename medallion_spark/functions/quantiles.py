@@ -9,12 +9,14 @@ instead finds each requested rank with a distributed selection:
    taken from those counts.  A hot group is then spread over all buckets.
 3. Running counts inside each ``(group, bucket)`` plus the total of the lower buckets
    give every distinct value its exact rank interval.
-4. Only the values whose interval holds a wanted rank survive; they are interpolated
-   in decimal arithmetic, so the result is the correctly rounded double of the exact
-   interpolated quantile.
+4. A per-group aggregate (partially combined before its shuffle) picks the values
+   whose interval holds a wanted rank and interpolates them in decimal arithmetic, so
+   the result is the correctly rounded double of the exact interpolated quantile.
 
 Every window sees one ``(group, bucket)`` or one group's bucket totals, so no task
-holds more than about one bucket's share of the distinct values.
+holds more than about one bucket's share of the distinct values.  Small inputs skip
+the bucketing: statically when Catalyst estimates the input under 64 MB, and at run
+time when the counted rows are at most ``SINGLE_BUCKET_ROWS``.
 """
 
 from __future__ import annotations
