@@ -183,6 +183,10 @@ def feed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.late_rows(read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir))
 
 
+def rescrape_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.rescrape_price_changes(read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
+
+
 def approx_distinct_listings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.approx_distinct_listings_by_region(read_feed_rows(spark, data_dir))
 

@@ -191,3 +191,32 @@ def approx_distinct_listings_by_region(feed: DataFrame, relative_error: float =
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("listing_id", relative_error).cast("double").alias("listings_approx"),
     )
+
+
+def rescrape_price_changes(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per listing id seen on two or more distinct clean feed lines: how many, the first
+    and last scrape dates and prices, and the percentage change from first to last.
+
+    Lines are ordered by (date_scraped, landing time, file, line), nulls first; first
+    and last are picked by aggregates that combine partial results before the shuffle
+    on listing id, so no listing's lines are sorted.
+    """
+    lines = clean_lines(feed, files, F.col("listing_id").isNotNull() & F.col("price_usd").isNotNull())
+    lines = lines.join(files.select("file_id", "landed_at"), "file_id")
+    order = F.struct("date_scraped", "landed_at", "file_id", "line_no")
+    seen = F.struct("date_scraped", "price_usd")
+    per_id = lines.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("scrapes"),
+        F.min_by(seen, order).alias("_first"),
+        F.max_by(seen, order).alias("_last"),
+    ).where(F.col("scrapes") >= 2)
+    first_price, last_price = F.col("_first.price_usd"), F.col("_last.price_usd")
+    return per_id.select(
+        "listing_id",
+        "scrapes",
+        F.col("_first.date_scraped").alias("first_scraped"),
+        F.col("_last.date_scraped").alias("last_scraped"),
+        first_price.alias("first_price"),
+        last_price.alias("last_price"),
+        ((last_price - first_price) / first_price * F.lit(100)).cast("double").alias("change_pct"),
+    )
