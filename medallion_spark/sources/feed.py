@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from medallion_spark import contracts as C
 from medallion_spark.functions.conversions import convert
+from medallion_spark.session import relax_constraint_inference
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -44,6 +45,7 @@ def conform_types(feed: DataFrame) -> DataFrame:
     read off the pair in a second projection; the generated code stays small and
     every converted value is evaluated a single time.
     """
+    relax_constraint_inference(feed.sparkSession)
     conv = conversions()
     paired = feed.select(
         *LINE_KEY,
@@ -65,6 +67,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     """One row per distinct failing field: ``file_id``, ``line_no``, ``column_name`` and
     the field's raw text.  Failing fields are picked out before any shuffle, so only
     they are deduplicated (repeated identical lines give one row)."""
+    relax_constraint_inference(feed.sparkSession)
     conv = conversions()
     failing = F.array_compact(F.array(*[
         F.when(bad, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
@@ -131,6 +134,7 @@ def id_profile(feed: DataFrame) -> DataFrame:
     The first aggregation runs per ``(file_id, listing_id)``, which spreads a large file
     over many tasks; the per-file step then sees one row per id.
     """
+    relax_constraint_inference(feed.sparkSession)
     has_bad = F.size(bad_columns()) > 0
     per_id = feed.groupBy("file_id", "listing_id").agg(
         F.count(F.lit(1)).alias("_n"),
