@@ -11,6 +11,8 @@ from medallion_spark.plans.warehouse import read_segmented, write_segmented
 
 
 def _plan(df):
+    # Print scan metadata (filters, schema) in full rather than truncated.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -20,7 +22,8 @@ def test_report_scan_prunes_and_pushes_filters(spark, sf001):
     plan = _plan(jobs.region_ranking(spark, sf001))
     pushed = re.findall(r"PushedFilters: \[([^]]*)", plan)
     assert pushed and all("GreaterThan(price_usd,0.00)" in p for p in pushed), plan
-    assert all("IsNotNull(listing_type)" in p for p in pushed), plan
+    data_filters = re.findall(r"DataFilters: \[([^]]*)", plan)
+    assert data_filters and all(re.search(r"listing_type#\d+ = Sale", f) for f in data_filters), plan
     assert "ReadSchema: struct<price_usd:decimal(12,2),listing_type:string,region:string>" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
@@ -38,7 +41,9 @@ def test_sale_reads_touch_only_the_sale_segment(spark, sf001):
     write_segmented(jobs.gold(spark, sf001).fact_listing, path)
     sales = read_segmented(spark, path, C.FACT_SCHEMA, C.FACT_COLUMNS).where(F.col("listing_type") == "Sale")
     plan = _plan(sales)
-    assert "PartitionFilters: [isnotnull(listing_type" in plan and "(listing_type#" in plan
+    import re
+
+    assert re.search(r"PartitionFilters: \[[^]]*\(listing_type#\d+ = Sale\)", plan), plan
     assert sales.columns == C.FACT_COLUMNS
 
 
