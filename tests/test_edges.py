@@ -282,3 +282,39 @@ def test_landing_day_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (row.lines, row.late_lines, row.max_delay_days) == (1, 1, 8)
+
+
+def test_load_status_gives_the_first_reason(spark):
+    import datetime as dt
+
+    from medallion_spark import contracts as C
+
+    # Made-up landed files, one per rejection reason, plus a clean one and an empty one.
+    landed = dt.datetime(2025, 9, 18, tzinfo=dt.timezone.utc)
+    bad_header = C.FEED_HEADER.replace("rooms,total_area_m2", "total_area_m2,rooms")
+    files = spark.createDataFrame(
+        [(i, f"f{i}.csv", landed, 1, h) for i, h in
+         [(1, bad_header), (2, C.FEED_HEADER), (3, C.FEED_HEADER), (4, C.FEED_HEADER),
+          (5, C.FEED_HEADER), (6, C.FEED_HEADER), (7, C.FEED_HEADER)]],
+        "file_id bigint, file_name string, landed_at timestamp, byte_size bigint, header string")
+    schema = "file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in C.LISTING_COLUMNS)
+
+    def line(file_id, line_no, **fields):
+        v = {c: None for c in C.LISTING_COLUMNS}
+        v.update(listing_id=f"{file_id}-{line_no}", price_usd="10")
+        v.update(fields)
+        return (file_id, line_no, *v.values())
+
+    rows = [
+        line(1, 2),
+        line(2, 2, rooms="3.0", listing_id=None),
+        line(3, 2, listing_id=None, price_usd=None),
+        line(4, 2, price_usd=None),
+        line(5, 2), line(5, 2),
+        line(6, 2, listing_id=""), line(6, 3, listing_id="x"),
+    ]
+    feed = spark.createDataFrame(rows, schema)
+    got = {r.file_id: (r.accepted, r.reason) for r in FD.file_load_status(files, feed).collect()}
+    assert got == {1: (False, "header"), 2: (False, "bad_value"), 3: (False, "missing_id"),
+                   4: (False, "missing_price"), 5: (False, "repeated_id"), 6: (True, None),
+                   7: (True, None)}

@@ -9,7 +9,7 @@ from medallion_spark.plans.reference_sql import reference_sql, reference_sql_nam
 
 CASES = [(n, s) for n in reference_sql_names() for s in ("sf0.01", "odd")]
 # The sf0.1 feed holds the rejected files, so the feed jobs also run there.
-CASES += [(n, "sf0.1") for n in reference_sql_names() if n.startswith("feed_")]
+CASES += [(n, "sf0.1") for n in reference_sql_names() if n.startswith("feed_") or n == "rescrape_price_changes"]
 
 
 @pytest.mark.parametrize("name,scale", CASES)
