@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion_spark.llm import bpe, exact_dedup, simhash, substring_dedup, token_counts
+from medallion_spark.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    language_model,
+    mixing,
+    simhash,
+    substring_dedup,
+    token_counts,
+)
+from medallion_spark.llm.text import held_out
 from medallion_spark.session import scratch_dir
 from medallion_spark.sources.tables import read_table
 
@@ -58,3 +68,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER),
                                        scratch_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by target weights takes."""
+    mix = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under language models learnt from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score(docs, docs.where(~held_out(F.col("doc_id"), 10)))
+    return scores.withColumn("held_out", held_out(F.col("doc_id"), 10))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(~held_out(F.col("doc_id"), 5)))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "lang_pred",
+                        F.col("lang_score").alias("score"))
