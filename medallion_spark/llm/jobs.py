@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from medallion_spark.llm import (
     bpe,
+    chat,
     exact_dedup,
     language_id,
     language_model,
     mixing,
+    quality,
     simhash,
     substring_dedup,
     token_counts,
@@ -90,3 +92,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "lang_pred",
                         F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    return quality.judge(read_table(spark, data_dir, "documents")).drop("n_capitals", "n_marks")
+
+
+def formatted_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Formats conversations as training windows and reports what the windows hold."""
+    return chat.read_back(chat.format_windows(turns, tokenizer_file(BYTE_TOKENIZER)))
