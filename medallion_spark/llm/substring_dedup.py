@@ -72,12 +72,18 @@ def _shipments(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> It
         yield ship(held)
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of one hash range that also start in a document with a smaller id."""
-    packed: list[list[bytes]] = [[], [], []]
+def _received(batches: Iterator[pa.RecordBatch], names: list[str]) -> list[list[bytes]]:
+    packed: list[list[bytes]] = [[] for _ in names]
     for batch in batches:
-        for column, name in zip(packed, ("hashes", "ids", "places")):
+        for column, name in zip(packed, names):
             column.extend(batch.column(name).to_pylist())
+    return packed
+
+
+def _repeats(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Windows of one hash range that also start in a document with a smaller id, packed
+    by groups of documents."""
+    packed = _received(batches, ["hashes", "ids", "places"])
     if not packed[0]:
         return
     hashes = _unpack(packed[0], np.uint64)
@@ -89,11 +95,26 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least = np.repeat(np.minimum.reduceat(ids, first), np.diff(np.concatenate((first, [len(ids)]))))
     later = ids > least
     ids, places = ids[later], places[later]
-    order = np.argsort(ids, kind="stable")
+    group = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+    order = np.lexsort((ids, group))
+    ids, places = ids[order], places[order]
+    cuts = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    pack = lambda x: pa.array([_pack(x[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())
+    yield pa.record_batch([pa.array(full.astype(np.int32)), pack(ids), pack(places)], names=["part", "ids", "places"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of a group, with the places of all its repeated windows."""
+    packed = _received(batches, ["ids", "places"])
+    if not packed[0]:
+        return
+    ids, places = _unpack(packed[0], np.int64), _unpack(packed[1], np.int32)
+    order = np.lexsort((places, ids))
     ids, places = ids[order], places[order]
-    edges = np.concatenate(([0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)])) if len(ids) else np.zeros(1)
-    for a in range(0, len(edges) - 1, 50_000):
-        some = edges[a:a + 50_001]
+    edges = np.concatenate(([0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)]))
+    for a in range(0, len(edges) - 1, 10_000):
+        some = edges[a:a + 10_001]
         lists = pa.ListArray.from_arrays(pa.array((some - some[0]).astype(np.int32)), pa.array(places[some[0]:some[-1]]))
         yield pa.record_batch([pa.array(ids[some[:-1]]), lists], names=["doc_id", "starts"])
 
@@ -106,8 +127,9 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     shipped = rows.mapInArrow(lambda it: _shipments(it, width, ranges),
                               "part int, hashes binary, ids binary, places binary")
-    found = shipped.repartitionById(ranges, F.col("part")).mapInArrow(_repeats, "doc_id bigint, starts array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = shipped.repartitionById(ranges, F.col("part")).mapInArrow(
+        lambda it: _repeats(it, ranges), "part int, ids binary, places binary")
+    return found.repartitionById(ranges, F.col("part")).mapInArrow(_by_document, "doc_id bigint, starts array<int>")
 
 
 def cut_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
