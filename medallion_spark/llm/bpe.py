@@ -28,15 +28,57 @@ from tokenizers import Tokenizer
 
 #: Stands for the end of a word inside the automaton; byte-level pieces never contain it.
 _END = "\0"
-#: Distinct strings a task remembers with their ids before it starts afresh.
+#: Distinct strings that a generation of a task's memory holds.
 _REMEMBERED = 250_000
 
 
+class _Neighbours(dict):
+    """Maps two tokens (``left << 32 | right``) to whether encoding their joined text gives
+    just these two: no merge joins across their border while they are built."""
+
+    def __init__(self, merges: dict[int, int], halves: dict[int, tuple[int, int, int]]):
+        super().__init__()
+        self.merges, self.halves = merges, halves
+        self.edges: tuple[dict[int, list], dict[int, list]] = {}, {}
+
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """Tokens that stand at one side of ``token`` while it is built, each with the rank
+        of the merge that takes it in."""
+        found = self.edges[side].get(token)
+        if found is None:
+            found, inner, until = [], token, float("inf")
+            while True:
+                found.append((inner, until))
+                if inner not in self.halves:
+                    break
+                until = self.halves[inner][2]
+                inner = self.halves[inner][side]
+            self.edges[side][token] = found
+        return found
+
+    def _apart(self, left: int, right: int) -> bool:
+        # Equal ranks merge from left to right: the left token is taken in before, the right one after.
+        ys = self._edge(right, 0)
+        for x, x_until in self._edge(left, 1):
+            for y, y_until in ys:
+                rank = self.merges.get(x << 32 | y)
+                if rank is not None and rank < x_until and rank <= y_until:
+                    return False
+        return True
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= 2 * _REMEMBERED:
+            self.clear()
+        self[pair] = known = self._apart(pair >> 32, pair & 0xFFFFFFFF)
+        return known
+
+
 class PrefixEncoder(dict):
     """Maps a chunk of UTF-8 bytes without ASCII white space to its token ids.
 
     Works for byte-pair vocabularies whose splitting drops white space, so that a text's
-    ids are those of its white-space separated chunks in order.
+    ids are those of its white-space separated chunks in order.  Chunks are remembered for
+    two generations, so frequent ones stay while rare ones make room.
     """
 
     def __init__(self, spec: str):
@@ -44,7 +86,7 @@ class PrefixEncoder(dict):
         parts = json.loads(spec)
         model = parts["model"]
         self.rules = Tokenizer.from_str(spec)
-        if model["type"] != "BPE" or any(" " in p or "Ġ" in p for p, _ in self._pieces("a b")):
+        if model["type"] != "BPE" or any(" " in p or "Ġ" in p for p in self._pieces("a b")):
             raise ValueError("the tokenizer must be a BPE model that drops white space")
         self.special = {t["content"].encode(): t["id"] for t in parts["added_tokens"]}
         self.special_pattern = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
@@ -56,74 +98,63 @@ class PrefixEncoder(dict):
             key = token[: -len(suffix)] + _END if suffix and token.endswith(suffix) else token
             self.automaton.add_word(key, (len(key), number))
         self.automaton.make_automaton()
-        self.merges: dict[tuple[int, int], int] = {}
-        self.halves: dict[int, tuple[int, int, int]] = {}
+        merges: dict[int, int] = {}
+        halves: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair = vocab[left], vocab[right]
-            self.merges.setdefault(pair, rank)
-            self.halves.setdefault(vocab[left + right], (*pair, rank))
-        self.edges: tuple[dict[int, list], dict[int, list]] = {}, {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
-
-    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+            merges.setdefault(vocab[left] << 32 | vocab[right], rank)
+            halves.setdefault(vocab[left + right], (vocab[left], vocab[right], rank))
+        self.neighbours = _Neighbours(merges, halves)
+        self.older: dict[bytes, tuple[int, ...]] = {}
+        # Whether plain words are lower-cased pieces of their own, apart from a stop or comma after them.
+        self.plain_words = self._pieces("Ab. cD, e") == ["ab", ".", "cd", ",", "e"]
+
+    def _pieces(self, text: str) -> list[str]:
         clean = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
-        return self.rules.pre_tokenizer.pre_tokenize_str(clean)
+        return [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean)]
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
-        """Tokens that stand at one side of ``token`` while it is built, each with the rank
-        of the merge that takes it in."""
-        found = self.edges[side].get(token)
-        if found is None:
-            found, inner, until = [], token, float("inf")
-            while True:
-                found.append((inner, until))
-                if inner not in self.halves:
-                    break
-                until = self.halves[inner][2]
-                inner = self.halves[inner][side]
-            self.edges[side][token] = found
-        return found
-
-    def _side_by_side(self, a: int, b: int) -> bool:
-        """Whether encoding the text of ``a`` and ``b`` together gives just these two tokens."""
-        pair = a, b
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) > 4 * _REMEMBERED:
-                self.neighbours.clear()
-            # Equal ranks merge from left to right: the left token is taken in before, the right one after.
-            known = self.neighbours[pair] = not any(
-                (rank := self.merges.get((x, y))) is not None and rank < x_until and rank <= y_until
-                for x, x_until in self._edge(a, 1) for y, y_until in self._edge(b, 0))
-        return known
-
-    def piece(self, text: str) -> list[int]:
+    def piece(self, text: str) -> tuple[int, ...]:
         """Token ids of one piece."""
         text += self.end
-        last: list = [None] * (len(text) + 1)
+        last, starts = [-1] * (len(text) + 1), [0] * (len(text) + 1)
+        neighbours = self.neighbours
         for end, (size, token) in self.automaton.iter(text):
-            start = end + 1 - size
-            if start == 0 or (last[start] is not None and self._side_by_side(last[start][1], token)):
-                last[end + 1] = start, token
+            end += 1
+            if last[end] < 0:
+                start = end - size
+                if not start or (last[start] >= 0 and neighbours[last[start] << 32 | token]):
+                    last[end], starts[end] = token, start
         ids, at = [], len(text)
         while at:
-            at, token = last[at]
-            ids.append(token)
-        return ids[::-1]
-
-    def __missing__(self, chunk: bytes) -> tuple[int, ...]:
-        if len(self) >= _REMEMBERED:
-            self.clear()
+            ids.append(last[at])
+            at = starts[at]
+        return tuple(ids[::-1])
+
+    def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
+        if self.plain_words and chunk.isascii():
+            word = chunk[:-1] if chunk[-1] in b".," else chunk
+            if word.isalpha():
+                if word is not chunk:
+                    return self[word] + self[chunk[-1:]]
+                return self.piece(chunk.decode()) if chunk.islower() else self[chunk.lower()]
         ids: list[int] = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and b"<" in chunk else [chunk]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for piece, _ in self._pieces(part.decode()):
+                for piece in self._pieces(part.decode()):
                     ids.extend(self.piece(piece))
-        self[chunk] = out = tuple(ids)
-        return out
+        return tuple(ids)
+
+    def __missing__(self, chunk: bytes) -> tuple[int, ...]:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._encode_chunk(chunk)
+        if len(self) >= _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[chunk] = ids
+        return ids
 
     def encode(self, raw: bytes) -> np.ndarray:
         return np.fromiter(chain.from_iterable(map(self.__getitem__, raw.split())), np.int32)
