@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -29,7 +29,11 @@ from tokenizers import Tokenizer
 #: Stands for the end of a word inside the automaton; byte-level pieces never contain it.
 _END = "\0"
 #: Distinct strings that a generation of a task's memory holds.
-_REMEMBERED = 250_000
+_REMEMBERED = 500_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class _Neighbours(dict):
@@ -67,14 +71,14 @@ class _Neighbours(dict):
         return True
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= 2 * _REMEMBERED:
+        if len(self) >= _REMEMBERED:
             self.clear()
         self[pair] = known = self._apart(pair >> 32, pair & 0xFFFFFFFF)
         return known
 
 
 class PrefixEncoder(dict):
-    """Maps a chunk of UTF-8 bytes without ASCII white space to its token ids.
+    """Maps a chunk of UTF-8 bytes without ASCII white space to its token ids, packed as int32.
 
     Works for byte-pair vocabularies whose splitting drops white space, so that a text's
     ids are those of its white-space separated chunks in order.  Chunks are remembered for
@@ -105,7 +109,7 @@ class PrefixEncoder(dict):
             merges.setdefault(vocab[left] << 32 | vocab[right], rank)
             halves.setdefault(vocab[left + right], (vocab[left], vocab[right], rank))
         self.neighbours = _Neighbours(merges, halves)
-        self.older: dict[bytes, tuple[int, ...]] = {}
+        self.older: dict[bytes, bytes] = {}
         # Whether plain words are lower-cased pieces of their own, apart from a stop or comma after them.
         self.plain_words = self._pieces("Ab. cD, e") == ["ab", ".", "cd", ",", "e"]
 
@@ -113,7 +117,7 @@ class PrefixEncoder(dict):
         clean = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
         return [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean)]
 
-    def piece(self, text: str) -> tuple[int, ...]:
+    def piece(self, text: str) -> list[int]:
         """Token ids of one piece."""
         text += self.end
         last, starts = [-1] * (len(text) + 1), [0] * (len(text) + 1)
@@ -128,15 +132,15 @@ class PrefixEncoder(dict):
         while at:
             ids.append(last[at])
             at = starts[at]
-        return tuple(ids[::-1])
+        return ids[::-1]
 
-    def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
+    def _encode_chunk(self, chunk: bytes) -> bytes:
         if self.plain_words and chunk.isascii():
             word = chunk[:-1] if chunk[-1] in b".," else chunk
             if word.isalpha():
                 if word is not chunk:
                     return self[word] + self[chunk[-1:]]
-                return self.piece(chunk.decode()) if chunk.islower() else self[chunk.lower()]
+                return _packed(self.piece(chunk.decode())) if chunk.islower() else self[chunk.lower()]
         ids: list[int] = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and b"<" in chunk else [chunk]:
             if part in self.special:
@@ -144,9 +148,9 @@ class PrefixEncoder(dict):
             elif part:
                 for piece in self._pieces(part.decode()):
                     ids.extend(self.piece(piece))
-        return tuple(ids)
+        return _packed(ids)
 
-    def __missing__(self, chunk: bytes) -> tuple[int, ...]:
+    def __missing__(self, chunk: bytes) -> bytes:
         ids = self.older.get(chunk)
         if ids is None:
             ids = self._encode_chunk(chunk)
@@ -157,7 +161,7 @@ class PrefixEncoder(dict):
         return ids
 
     def encode(self, raw: bytes) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, raw.split())), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, raw.split())), np.int32)
 
 
 @lru_cache(maxsize=2)
