@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 TRUE_WORDS = ["t", "tr", "tru", "true", "y", "ye", "yes", "on", "1"]
 FALSE_WORDS = ["f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0"]
 
-_INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _result(raw: Column, typed: Column) -> tuple[Column, Column]:

@@ -33,9 +33,6 @@ _BUCKET = "_qbucket"
 DEFAULT_BUCKETS = 64
 # Upper limit on buckets: each (group, value) row is placed by scanning the boundaries.
 MAX_BUCKETS = 256
-# Inputs up to this many rows fit one window partition per group comfortably, so they
-# use a single bucket.
-SINGLE_BUCKET_ROWS = 100_000
 
 
 def group_key(by: list[str]) -> Column:
@@ -55,7 +52,7 @@ def _value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     )
 
 
-def _bucketed(counts: DataFrame, buckets: int, single_bucket_rows: int = SINGLE_BUCKET_ROWS) -> DataFrame:
+def _bucketed(counts: DataFrame, buckets: int) -> DataFrame:
     """Add an order-preserving bucket number and a rank weight to each (group, value).
 
     Null values keep their row with weight 0, so they take no rank.  Not filtering them
@@ -64,28 +61,25 @@ def _bucketed(counts: DataFrame, buckets: int, single_bucket_rows: int = SINGLE_
     weighted = counts.withColumn(
         "_qweight", F.when(F.col(_VALUE).isNotNull(), F.col(_COUNT)).otherwise(F.lit(0))
     )
-    if buckets <= 1:
-        return weighted.withColumn(_BUCKET, F.lit(0))
     cuts = [i / buckets for i in range(1, buckets)]
-    # One row holding buckets - 1 boundaries and the input's row count: a broadcast of
-    # fixed size.  Reading the count column keeps this branch on the same shuffle as
-    # the others.
+    # One row holding buckets - 1 boundaries: a broadcast of fixed size.  Reading the count
+    # column keeps this branch on the same shuffle as the others.
     bounds = counts.agg(
         F.percentile_approx(F.col(_VALUE), cuts, 10 * buckets).alias("_qbounds"),
         F.sum(_COUNT).alias("_qrows"),
     )
     return (
         weighted.crossJoin(F.broadcast(bounds))
-        .withColumn(_BUCKET, F.when(F.col("_qrows") <= single_bucket_rows, F.lit(0)).otherwise(
-            F.coalesce(F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))), F.lit(0))))
+        .withColumn(_BUCKET, F.when(F.col("_qrows") > 0, F.coalesce(
+            F.size(F.filter("_qbounds", lambda b: b <= F.col(_VALUE))), F.lit(0))).otherwise(0))
         .drop("_qbounds", "_qrows")
     )
 
 
-def _ranked(counts: DataFrame, buckets: int, single_bucket_rows: int) -> DataFrame:
+def _ranked(counts: DataFrame, buckets: int) -> DataFrame:
     """Each distinct (group, value) with its rank interval [_qstart, _qend) and the
     group's number of non-null values ``_qn``."""
-    rows = _bucketed(counts, buckets, single_bucket_rows)
+    rows = _bucketed(counts, buckets)
     running = Window.partitionBy(GROUP, _BUCKET).orderBy(_VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -114,8 +108,8 @@ def _position(q: float) -> Column:
 
 
 def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
-           single_bucket_rows: int, summary: list[Column], summary_names: list[str]) -> DataFrame:
-    ranked = _ranked(counts, buckets, single_bucket_rows)
+           summary: list[Column], summary_names: list[str]) -> DataFrame:
+    ranked = _ranked(counts, buckets)
     aggs = list(summary)
     for name, q in quantiles.items():
         if not 0.0 <= q <= 1.0:
@@ -149,20 +143,6 @@ def _session_buckets(df: DataFrame) -> int:
     return min(MAX_BUCKETS, max(DEFAULT_BUCKETS, parts))
 
 
-def estimated_rows_small(df: DataFrame, limit_bytes: int) -> bool:
-    """Whether Catalyst's size estimate of ``df`` is at most ``limit_bytes``; decided
-    from plan statistics (file sizes for scans), without running a job."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(size)) <= limit_bytes
-    except Exception:
-        return False
-
-
-# Inputs whose estimated size is at most this use one bucket and skip the boundary sketch.
-SINGLE_BUCKET_BYTES = 64 * 1024 * 1024
-
-
 def grouped_quantiles(
     df: DataFrame,
     by: list[str],
@@ -172,7 +152,6 @@ def grouped_quantiles(
     minimum: str | None = None,
     maximum: str | None = None,
     buckets: int | None = None,
-    single_bucket_rows: int = SINGLE_BUCKET_ROWS,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
@@ -183,12 +162,11 @@ def grouped_quantiles(
     at position ``q * (n - 1)`` interpolated linearly between neighbours, or null when
     the group has no non-null value.
 
-    Without ``buckets``, inputs small by Catalyst's estimate use a single bucket and skip
-    the boundary sketch, and larger ones are spread over as many value ranges as the
-    session has shuffle partitions (64 to 256; see module notes).
+    Values are spread over ``buckets`` ranges, by default as many as the session has
+    shuffle partitions (64 to 256; see module notes).
     """
     if buckets is None:
-        buckets = 1 if estimated_rows_small(df, SINGLE_BUCKET_BYTES) else _session_buckets(df)
+        buckets = _session_buckets(df)
     counts = _value_counts(df, by, value)
     summary = []
     if count:
@@ -198,7 +176,7 @@ def grouped_quantiles(
     if maximum:
         summary.append(F.max(_VALUE).alias(maximum))
     keep = [c for c in (count, minimum, maximum) if c]
-    result = _exact(counts, quantiles, buckets, single_bucket_rows, summary, keep)
+    result = _exact(counts, quantiles, buckets, summary, keep)
     key_cols = [F.col(f"{GROUP}.{c}").alias(c) for c in by] if by else []
     return result.select(*key_cols, *keep, *quantiles.keys())
 

@@ -199,7 +199,8 @@ def approx_distinct_listings_by_region(feed: DataFrame, relative_error: float =
 
 def rescrape_price_changes(feed: DataFrame, files: DataFrame) -> DataFrame:
     """Per listing id seen on two or more distinct clean feed lines: how many, the first
-    and last scrape dates and prices, and the percentage change from first to last.
+    and last scrape dates and prices, and the percentage change from first to last (null
+    where the first price is 0).
 
     Lines are ordered by (date_scraped, landing time, file, line), nulls first; first
     and last are picked by aggregates that combine partial results before the shuffle
@@ -222,5 +223,5 @@ def rescrape_price_changes(feed: DataFrame, files: DataFrame) -> DataFrame:
         F.col("_last.date_scraped").alias("last_scraped"),
         first_price.alias("first_price"),
         last_price.alias("last_price"),
-        ((last_price - first_price) / first_price * F.lit(100)).cast("double").alias("change_pct"),
+        (F.try_divide(last_price - first_price, first_price) * F.lit(100)).cast("double").alias("change_pct"),
     )

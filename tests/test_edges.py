@@ -119,8 +119,8 @@ def test_price_step_recorded_sequence(spark):
     assert [r.percentage_increase for r in out] == ["%", "45.88%", "48.39%", "28.70%", "25.00%", "35.14%"]
 
 
-@pytest.mark.parametrize("single_bucket_rows", [0, 10**9])
-def test_quartiles_match_brute_force_with_a_hot_group(spark, single_bucket_rows):
+@pytest.mark.parametrize("buckets", [2, 16, None])
+def test_quartiles_match_brute_force_with_a_hot_group(spark, buckets):
     import random
 
     import numpy as np
@@ -133,8 +133,7 @@ def test_quartiles_match_brute_force_with_a_hot_group(spark, single_bucket_rows)
     rows += [("g1", None), (None, Decimal("3.50")), (None, Decimal("1.25")), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v decimal(12,2)")
     qs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "lo": 0.0, "hi": 1.0}
-    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", qs, count="n", buckets=16,
-                                                 single_bucket_rows=single_bucket_rows).collect()}
+    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", qs, count="n", buckets=buckets).collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -252,7 +251,7 @@ def test_bucketed_medians_on_skewed_listings_match_brute_force(spark, sf001):
     skewed = sales.withColumn("region", F.when(F.pmod(F.xxhash64("listing_id"), F.lit(100)) < 88,
                                                F.lit("Hot")).otherwise(F.col("region")))
     got = {r.region: r for r in grouped_quantiles(skewed, ["region"], "price_usd", {"m": 0.5, "q": 0.9},
-                                                  count="n", buckets=32, single_bucket_rows=0).collect()}
+                                                  count="n", buckets=32).collect()}
     values = {}
     for r in skewed.select("region", "price_usd").collect():
         values.setdefault(r.region, []).append(float(r.price_usd))
@@ -318,3 +317,11 @@ def test_load_status_gives_the_first_reason(spark):
     assert got == {1: (False, "header"), 2: (False, "bad_value"), 3: (False, "missing_id"),
                    4: (False, "missing_price"), 5: (False, "repeated_id"), 6: (True, None),
                    7: (True, None)}
+
+
+def test_values_with_a_trailing_newline_are_violations(spark):
+    from medallion_spark.functions.conversions import to_date, to_decimal, to_int
+
+    row = spark.createDataFrame([("12\n", "1.5\n", "2025-01-01\n")], "i string, d string, t string").select(
+        to_int(F.col("i"))[1], to_decimal(F.col("d"), 5, 2)[1], to_date(F.col("t"))[1]).first()
+    assert tuple(row) == (True, True, True)
