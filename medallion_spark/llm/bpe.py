@@ -135,12 +135,8 @@ class PrefixEncoder(dict):
         return ids[::-1]
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        if self.plain_words and chunk.isascii():
-            word = chunk[:-1] if chunk[-1] in b".," else chunk
-            if word.isalpha():
-                if word is not chunk:
-                    return self[word] + self[chunk[-1:]]
-                return _packed(self.piece(chunk.decode())) if chunk.islower() else self[chunk.lower()]
+        if self.plain_words and chunk.isalpha():
+            return _packed(self.piece(chunk.decode()))
         ids: list[int] = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and b"<" in chunk else [chunk]:
             if part in self.special:
@@ -151,6 +147,11 @@ class PrefixEncoder(dict):
         return _packed(ids)
 
     def __missing__(self, chunk: bytes) -> bytes:
+        # Bytes count as letters only if they are ASCII.  These forms are not worth remembering.
+        if self.plain_words and not chunk.islower() and chunk.isalpha():
+            return self[chunk.lower()]
+        if self.plain_words and chunk[-1] in b".," and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1:]]
         ids = self.older.get(chunk)
         if ids is None:
             ids = self._encode_chunk(chunk)
