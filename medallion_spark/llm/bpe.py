@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 #: Stands for the end of a word inside the automaton; byte-level pieces never contain it.
 _END = "\0"
 #: Distinct strings that a generation of a task's memory holds.
-_REMEMBERED = 500_000
+_REMEMBERED = 350_000
 
 
 def _packed(ids: list[int]) -> bytes:
