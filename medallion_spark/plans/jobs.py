@@ -19,11 +19,14 @@ from medallion_spark.operators import cleaning
 from medallion_spark.operators import quality as Q
 from medallion_spark.plans import checks as K
 from medallion_spark.plans import listings as L
+from medallion_spark.plans import pricing
 from medallion_spark.plans import reports as R
+from medallion_spark.plans import scrapes
 from medallion_spark.plans import warehouse as WH
+from medallion_spark.plans.locations import spelling_merges, spelling_variants
 from medallion_spark.session import scratch_dir
 from medallion_spark.sources import feed as FD
-from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings
+from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings, read_table
 
 # The date the range checks of the quality jobs are evaluated at.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -329,6 +332,26 @@ def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from medallion_spark.plans.locations import spelling_variants
-
     return spelling_variants(read_listings(spark, data_dir))
+
+
+# --- prices and scrapes -----------------------------------------------------------
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_outliers(keep_positive(spark, data_dir))
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_drivers(keep_positive(spark, data_dir))
+
+
+def listing_churn_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrapes.churn_by_week(read_table(spark, data_dir, "region_sightings"))
+
+
+def region_price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrapes.price_changes_by_week(read_table(spark, data_dir, "region_sightings"))
+
+
+def district_spelling_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling_merges(keep_positive(spark, data_dir))

@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_form(values: pd.Series) -> pd.Series:
     """Unicode NFC, lower case, trimmed, inner white space runs made one space."""
     return values.map(
@@ -36,3 +37,16 @@ def spelling_variants(listings: DataFrame, columns: tuple[str, ...] = ("region",
             .groupBy("column_name", "normal_form")
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows"))
             .where(F.col("spellings") >= 2))
+
+
+def spelling_merges(listings: DataFrame) -> DataFrame:
+    """Per normal form of a (region, district) pair that several location dimension rows
+    share: how many rows a merge of the spellings would combine, and their listings.
+
+    Namesake districts of different regions stay apart; null differs from empty text.
+    """
+    rows = listings.groupBy("region", "district").agg(F.count(F.lit(1)).alias("n"))
+    return (rows.select(normal_form("region").alias("region"), normal_form("district").alias("district"), "n")
+            .groupBy("region", "district")
+            .agg(F.count(F.lit(1)).alias("dimension_rows"), F.sum("n").alias("listings"))
+            .where("dimension_rows >= 2"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["listings", "feed_rows", "feed_files"]
+TABLES = ["listings", "feed_rows", "feed_files", "region_sightings"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
