@@ -1,34 +1,33 @@
 """Continuous, exactly-once ingest of landed feed files.
 
-Landed files arrive as Parquet files of feed lines (``file_id``, ``line_no`` and the 50
-fields as text) in a landing folder, and their manifest rows (``feed_files``) in a
-manifest folder.  A Structured Streaming file source reads the landing folder, whole
-files per micro-batch in arrival order, and ``foreachBatch`` does the work:
-
-* lines of files whose header is correct and that convert cleanly go to the typed
-  table, one row per ``(file_id, line_no)``: a file is never split across batches, so
-  deduplicating inside the batch drops every repeated delivery;
-* failing fields go to the quarantine table, one row per failing field;
-* the weekly sale counts of the weeks the batch touched are recomputed from the typed
-  table, so late lines land in their own past week.
-
-Exactly once: each batch writes into a hidden folder and renames it to ``batch=<id>``;
-a replayed batch (after a stop between the write and the checkpoint commit) finds its
-folder complete and skips it, and a batch stopped mid-write leaves only a hidden
-folder that readers ignore.  The stream's checkpoint keeps the progress.
+Feed lines (``file_id``, ``line_no`` and the 50 fields as text) land as Parquet files in a
+landing folder, and their manifest rows (``feed_files``) in a manifest folder.  For each
+micro-batch of a Structured Streaming file source
+
+* lines of files with a correct header that convert cleanly join the typed table, unless
+  an earlier delivery has brought them already;
+* failing fields go to the quarantine;
+* lines without a manifest row wait for it;
+* weekly sale counts grow by what the batch adds, late lines in their own past week.
+
+Every batch writes these four results into a folder of its own and then publishes them
+together by creating one pointer file (see ``sources.store``).  A batch that stops
+anywhere before leaves an unpublished folder that nobody reads, and one that is replayed
+after it was published is skipped.  The stream's checkpoint keeps the progress.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medallion_spark import contracts as C
 from medallion_spark.sources import feed as FD
+from medallion_spark.sources.store import LayerStore
 
 FEED_ROW_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType(), False), T.StructField("line_no", T.LongType(), False)]
@@ -43,154 +42,125 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("declared_rows", T.LongType(), True),
     T.StructField("scraper_version", T.StringType(), True),
 ])
+_COUNT_SCHEMA = "region string, week_start date, lines bigint, listings bigint"
 
 
-TYPED_SCHEMA = T.StructType(
-    FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields
-    + [T.StructField("batch", T.IntegerType(), True), T.StructField("scrape_week", T.DateType(), True)]
-)
-
-
-def week_start(date_col: str = "date_scraped"):
+def week_start(date_col: str = "date_scraped") -> Column:
     """The Monday on or before the date."""
     return F.date_trunc("week", F.col(date_col)).cast("date")
 
 
-@dataclass
+def _within(df: DataFrame, column: str, other: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` lies between the extremes it has in ``other``,
+    two values that let the scan skip most older files."""
+    low, high = other.agg(F.min(column), F.max(column)).first()
+    return df.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 class FeedIngest:
-    """Folders of one ingest: inputs (landing, manifest) and outputs under ``out_dir``."""
-
-    spark: SparkSession
-    landing_dir: str
-    manifest_dir: str
-    out_dir: str
-
-    @property
-    def typed_dir(self) -> str:
-        return f"{self.out_dir}/typed"
-
-    @property
-    def quarantine_dir(self) -> str:
-        return f"{self.out_dir}/quarantine"
-
-    @property
-    def weekly_dir(self) -> str:
-        return f"{self.out_dir}/weekly_region_counts"
-
-    @property
-    def checkpoint_dir(self) -> str:
-        return f"{self.out_dir}/_checkpoint"
-
-    # -- Hadoop file system helpers ----------------------------------------------
-    def _fs_path(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def _exists(self, p: str) -> bool:
-        fs, path = self._fs_path(p)
-        return fs.exists(path)
-
-    def _commit_folder(self, tmp: str, final: str) -> None:
-        fs, src = self._fs_path(tmp)
-        _, dst = self._fs_path(final)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {tmp} as {final}")
-
-    def _write_batch(self, df: DataFrame, table_dir: str, batch_id: int,
-                     partition_by: list[str] | None = None) -> None:
-        final = f"{table_dir}/batch={batch_id}"
-        if self._exists(final):
-            return
-        tmp = f"{table_dir}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(tmp)
-        self._commit_folder(tmp, final)
-
-    # -- the per-batch work -------------------------------------------------------
-    def manifest(self) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_dir)
+    """One ingest from its landing and manifest folders to the tables under ``out_dir``.
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        good_files = self.manifest().where(FD.header_ok()).select("file_id")
-        typed = FD.conform_types(batch.join(good_files, "file_id", "left_semi"))
-        # Rows equal in (file_id, line_no) are identical copies: whole-row distinct.
-        clean = typed.where(F.size("bad_columns") == 0).drop("bad_columns").distinct()
-        # Partitioned by scrape week, so recounting a week reads only its folders.
-        self._write_batch(clean.withColumn("scrape_week", week_start()), self.typed_dir, batch_id, ["scrape_week"])
-        self._write_batch(FD.quarantine(batch), self.quarantine_dir, batch_id)
-        self._refresh_weeks(batch_id)
-
-    def _refresh_weeks(self, batch_id: int) -> None:
-        """Recompute the weekly counts of every week this batch touched."""
-        batch_rows = self.read_typed().where(F.col("_batch") == batch_id)
-        weeks = (batch_rows.where((F.col("listing_type") == "Sale") & F.col("scrape_week").isNotNull())
-                 .select(F.col("scrape_week").alias("week_start")).distinct())
-        final = f"{self.weekly_dir}/batch={batch_id}"
-        if self._exists(final):
-            return
-        touched = [r["week_start"] for r in weeks.collect()]
-        tmp = f"{self.weekly_dir}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        counts = weekly_region_counts(self.read_typed().where(F.col("scrape_week").isin(touched))) if touched else None
-        if counts is None:
-            counts = self.spark.createDataFrame([], "region string, week_start date, lines bigint, listings bigint")
-        counts.withColumn("_asof_batch", F.lit(batch_id)).write.parquet(tmp)
-        self._commit_folder(tmp, final)
-
-    # -- running -------------------------------------------------------------------
-    def stream(self, files_per_batch: int = 1):
-        return (self.spark.readStream.schema(FEED_ROW_SCHEMA)
-                .option("maxFilesPerTrigger", files_per_batch)
-                .parquet(self.landing_dir))
+    ``on_step`` is called with the name of each step of a batch as it starts.
+    """
 
-    def start(self, files_per_batch: int = 1, available_now: bool = True):
-        writer = (self.stream(files_per_batch).writeStream
-                  .foreachBatch(self.process_batch)
-                  .option("checkpointLocation", self.checkpoint_dir))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+    def __init__(self, spark: SparkSession, landing_dir: str, manifest_dir: str, out_dir: str,
+                 on_step: Callable[[str], None] = lambda step: None):
+        self.spark, self.landing_dir, self.manifest_dir, self.on_step = spark, landing_dir, manifest_dir, on_step
+        self.checkpoint_dir = f"{out_dir}/_checkpoint"
+        self.store = LayerStore(spark, out_dir, "feed")
 
-    def run_available(self, files_per_batch: int = 1) -> None:
-        """Process every landed file not yet processed, then stop."""
-        query = self.start(files_per_batch, available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-
-    # -- reading the outputs ---------------------------------------------------------
-    def read_typed(self) -> DataFrame:
-        if not self._exists(self.typed_dir):
-            schema = T.StructType(FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields)
-            return (self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("int"))
-                    .withColumn("scrape_week", F.lit(None).cast("date")))
-        return self.spark.read.schema(TYPED_SCHEMA).parquet(self.typed_dir).withColumnRenamed("batch", "_batch")
+    # -- reading ---------------------------------------------------------------------
+    def _read(self, table: str, schema: T.StructType | str, latest_only: bool = False) -> DataFrame:
+        versions = [version for _, version in self.store.published()][-1 if latest_only else 0:]
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.store.table_path(v, table) for v in versions])
+
+    def manifest(self) -> DataFrame:
+        """The manifest rows that have landed by now."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.manifest_dir)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_dir)
 
     def ingested(self) -> DataFrame:
         """The typed table: one row per good distinct line."""
-        return self.read_typed().select(*FD.LINE_KEY, *C.LISTING_COLUMNS)
+        return self._read("typed", T.StructType(FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields))
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_dir).drop("batch")
+        """One row per failing field, however often its line was delivered."""
+        fields = self._read("quarantine", "file_id bigint, line_no bigint, column_name string, raw_value string")
+        return fields.dropDuplicates([*FD.LINE_KEY, "column_name"])
+
+    def waiting(self) -> DataFrame:
+        """Lines whose manifest row has not been seen."""
+        return self._read("waiting", FEED_ROW_SCHEMA, latest_only=True)
 
     def weekly_counts(self) -> DataFrame:
-        """The latest counts of every week: for each week, the rows written by the
-        last batch that touched it."""
-        counts = self.spark.read.parquet(self.weekly_dir).drop("batch")
-        latest = counts.groupBy("week_start").agg(F.max("_asof_batch").alias("_asof_batch"))
-        return counts.join(latest, ["week_start", "_asof_batch"]).select("region", "week_start", "lines", "listings")
-
-
-def weekly_region_counts(typed: DataFrame) -> DataFrame:
-    """Per (region, week of date_scraped) among sale lines: lines and distinct listings.
-
-    The distinct count runs as a two-level aggregation keyed first on the listing id,
-    so a hot region-week is spread over many tasks."""
-    sales = typed.where((F.col("listing_type") == "Sale") & F.col("date_scraped").isNotNull())
-    per_listing = sales.groupBy("region", week_start().alias("week_start"), "listing_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return per_listing.groupBy("region", "week_start").agg(
-        F.sum("_n").cast("long").alias("lines"),
-        F.count_if(F.col("listing_id").isNotNull()).cast("long").alias("listings"))
+        """Sale lines and distinct listings per region and week, from one small row per
+        region, week and batch."""
+        return self._read("weekly", _COUNT_SCHEMA).groupBy("region", "week_start").agg(
+            F.sum("lines").alias("lines"), F.sum("listings").alias("listings"))
+
+    # -- the work of a batch -----------------------------------------------------------
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"batch{batch_id}"
+        if not any(version.split("_")[0] == name for _, version in self.store.published()):
+            self._ingest(batch, name)
+
+    def settle(self) -> None:
+        """Takes in the waiting lines whose manifest row has arrived since."""
+        if not self.waiting().join(self.manifest(), "file_id", "left_semi").isEmpty():
+            self._ingest(self.spark.createDataFrame([], FEED_ROW_SCHEMA), "settled")
+
+    def _ingest(self, arrived: DataFrame, name: str) -> None:
+        version, before = f"{name}_{uuid.uuid4().hex}", self.ingested()
+        manifest = self.manifest()  # lists the folder once, so that all steps see the same files
+        lines = arrived.unionByName(self.waiting())
+
+        def write(table: str, rows: DataFrame) -> None:
+            self.on_step(f"{name}:{table}")
+            self.store.write(version, table, rows)
+
+        known = _within(before.select(*FD.LINE_KEY), "file_id", lines)
+        write("typed", FD.clean_lines(lines, manifest).join(known, FD.LINE_KEY, "left_anti"))
+        write("quarantine", FD.quarantine(lines.join(manifest, "file_id", "left_semi")))
+        write("waiting", lines.join(manifest, "file_id", "left_anti"))
+        added = self.spark.read.parquet(self.store.table_path(version, "typed"))
+        write("weekly", weekly_additions(added, before))
+        self.on_step(f"{name}:publish")
+        self.store.publish(version)
+
+    # -- running -----------------------------------------------------------------------
+    def start(self, files_per_batch: int = 1, available_now: bool = True):
+        """Starts the stream: over what has landed by now, or for good."""
+        lines = (self.spark.readStream.schema(FEED_ROW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+                 .parquet(self.landing_dir))
+        writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint_dir)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return writer.start()
+
+    def run_available(self, files_per_batch: int = 1) -> None:
+        """Processes every landed file not yet processed, then the lines that waited."""
+        self.start(files_per_batch).awaitTermination()
+        self.settle()
+
+
+def weekly_additions(added: DataFrame, before: DataFrame) -> DataFrame:
+    """What typed lines add to the weekly counts of the lines before them: per region and
+    week the number of sale lines, and of listings that the week did not have yet.
+
+    Lines combine per listing first, so a busy region and week spreads over many tasks.
+    """
+    def per_listing(lines: DataFrame) -> DataFrame:
+        sales = lines.where("listing_type = 'Sale' and date_scraped is not null")
+        key = F.struct("region", week_start().alias("week_start"), "listing_id")
+        return sales.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+    sales = added.where("listing_type = 'Sale'")
+    had = per_listing(_within(before, "date_scraped", sales.select(week_start().alias("date_scraped")).unionAll(
+        sales.select(F.date_add(week_start(), 6))))).select("key", F.lit(True).alias("had"))
+    new = F.col("had").isNull() & F.col("key.listing_id").isNotNull()
+    return (per_listing(added).join(had, "key", "left")
+            .groupBy("key.region", "key.week_start")
+            .agg(F.sum("n").alias("lines"), F.count_if(new).alias("listings")))
