@@ -79,6 +79,12 @@ class LayerStore:
         writer.parquet(path)
         return path
 
+    def partitions(self, version: str, table: str, column: str) -> dict[str, str]:
+        """The folder of every value that a table partitioned by ``column`` holds."""
+        folder = self.table_path(version, table)
+        names = [status.getPath().getName() for status in self._fs().listStatus(self._path(folder))]
+        return {n.partition("=")[2]: f"{folder}/{n}" for n in names if n.startswith(f"{column}=")}
+
     def publish(self, version: str) -> None:
         """Switch readers to ``version`` by creating the next pointer file."""
         fs = self._fs()
