@@ -231,16 +231,11 @@ def grouped_medians(
     buckets: int | None = None,
 ) -> DataFrame:
     """Exact medians of several value columns per group: ``values`` maps each output
-    name to its value column.  The per-column results join on the group key, null
-    group values matching each other."""
-    parts = []
-    for i, (name, value) in enumerate(values.items()):
-        part = grouped_quantiles(df, by, value, {name: 0.5}, count=count if i == 0 else None,
-                                 buckets=buckets)
-        if i:
-            part = part.select(group_key(by).alias(GROUP), name)
-        parts.append(part)
-    out = parts[0].withColumn(GROUP, group_key(by))
-    for part in parts[1:]:
-        out = out.join(part, GROUP, "left")
-    return out.select(*by, *([count] if count else []), *values.keys())
+    name to its value column.  The columns become (measure, value) rows, so one pass over
+    ``df`` serves all of them."""
+    measures = F.array(*[F.col(value) for value in values.values()])
+    rows = df.select(*by, F.posexplode(measures).alias("_measure", "_measured"))
+    medians = grouped_quantiles(rows, [*by, "_measure"], "_measured", {"_median": 0.5}, count="_rows", buckets=buckets)
+    picked = [F.max(F.when(F.col("_measure") == i, F.col("_median"))).alias(name) for i, name in enumerate(values)]
+    counted = [F.max("_rows").alias(count)] if count else []
+    return medians.groupBy(*by).agg(*counted, *picked)

@@ -10,14 +10,9 @@ def rank_descending(df: DataFrame, column: str, name: str = "rank") -> DataFrame
     """Competition rank by ``column`` descending: 1 + rows with a larger value, so ties
     share a rank and leave a gap.
 
-    Only the histogram of distinct values is ordered in one window.  For counts that
-    sum to N there are at most about sqrt(2N) distinct values, so this stays small even
-    when ``df`` has very many rows; the ranks are joined back on the value.
+    One window orders all of ``df``, so it is for aggregated rows such as one per region.
     """
-    hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_k"))
-    above = Window.orderBy(F.col(column).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select(column, (F.lit(1) + F.coalesce(F.sum("_k").over(above), F.lit(0))).cast("long").alias(name))
-    return df.join(hist, column, "left")
+    return df.withColumn(name, F.rank().over(Window.orderBy(F.col(column).desc_nulls_last())).cast("long"))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:

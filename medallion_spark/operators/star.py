@@ -32,7 +32,8 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str, buckets: int | None
     stable for the same rows.
     """
     buckets = buckets or _default_buckets(df)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).alias("_bucket")
+    # Never null, so the join adds no filter to one side only and both sides share a shuffle.
+    bucket = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)), F.lit(0)).alias("_bucket")
     rows = df.select("*", bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     numbered = rows.withColumn("_rn", F.row_number().over(within))

@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the input tables and
 returns the result as a DataFrame.
 
-The listing jobs read ``listings`` as the bronze layer, clean it into silver rows and
-build the gold star schema in the same plan before running their report, so each job
-stands alone.  The feed jobs read ``feed_rows`` and ``feed_files``.
+The listing jobs read ``listings`` as the bronze layer and clean it into silver rows;
+those about gold write its tables below the shared checkpoint folder, so each job stands
+alone.  The feed jobs read ``feed_rows`` and ``feed_files``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from medallion_spark import contracts as C
 
 from medallion_spark.operators import cleaning
 from medallion_spark.operators import quality as Q
+from medallion_spark.operators.star import build_satellite
 from medallion_spark.plans import checks as K
+from medallion_spark.plans import insights
 from medallion_spark.plans import listings as L
 from medallion_spark.plans import pricing
 from medallion_spark.plans import reports as R
@@ -39,7 +41,15 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, data_dir: str) -> L.Gold:
-    return L.build_gold(silver_rows(spark, data_dir))
+    """The four gold tables, written once and read back."""
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    return WH.stage_gold(wh, silver_rows(spark, data_dir), wh.gold.new_version())
+
+
+def star(spark: SparkSession, data_dir: str) -> L.Gold:
+    """Gold with written dimensions and a lazy fact, for jobs that read the fact once."""
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    return WH.stage_dimensions(wh, silver_rows(spark, data_dir), wh.gold.new_version())
 
 
 # --- silver steps ---------------------------------------------------------------
@@ -68,20 +78,20 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).fact_listing
+    return star(spark, data_dir).fact_listing
 
 
 def dim_listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).dim_listing_attributes
+    return build_satellite(silver_rows(spark, data_dir), "listing_id", C.SATELLITE_FLAGS)
 
 
 def attach_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
+    g = star(spark, data_dir)
     return R.attach_location_report(g.fact_listing, g.dim_location)
 
 
 def listing_report(spark: SparkSession, data_dir: str, view_name: str = "vw_listing_report") -> DataFrame:
-    """The flat listing report, also published as a temporary view ``view_name``."""
+    """The flat listing report over the written gold tables, as a temporary view ``view_name``."""
     g = gold(spark, data_dir)
     report = R.listing_report(g.fact_listing, g.dim_property, g.dim_location, g.dim_listing_attributes)
     report.createOrReplaceTempView(view_name)
@@ -229,7 +239,7 @@ def check_build_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.combine(K.natural_key_checks(gold(spark, data_dir)))
+    return Q.combine(K.natural_key_checks(star(spark, data_dir)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,12 +247,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = silver_rows(spark, data_dir)
-    return Q.check_row_counts(silver, L.build_gold(silver).fact_listing)
+    return Q.check_row_counts(silver_rows(spark, data_dir), star(spark, data_dir).fact_listing)
 
 
 def gold_dimension_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir)
+    g = star(spark, data_dir)
     return Q.check_dimension_ratio(g.dim_property, g.fact_listing)
 
 
@@ -295,6 +304,15 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+def market_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold and the listing view over it, then the six standing reports as one set."""
+    wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    WH.gold_load(wh, silver_rows(spark, data_dir))
+    insights.publish_listing_view(wh)
+    insights.publish_insights(wh)
+    return insights.read_insights(wh)
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     result = WH.warehouse_refresh(spark, data_dir, scratch_dir(spark, "warehouse"), as_of=DEFAULT_AS_OF)
     return spark.createDataFrame([(r["table_name"], r["rows"], r["status"]) for r in result],
@@ -304,7 +322,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_segment_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact segmented by listing type, read it back, count each segment."""
     path = scratch_dir(spark, "fact_segmented")
-    WH.write_segmented(gold(spark, data_dir).fact_listing, path, "listing_type")
+    WH.write_segmented(star(spark, data_dir).fact_listing, path, "listing_type")
     back = WH.read_segmented(spark, path, C.FACT_SCHEMA, C.FACT_COLUMNS)
     return back.groupBy("listing_type").agg(F.count(F.lit(1)).alias("rows"))
 

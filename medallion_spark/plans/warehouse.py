@@ -53,6 +53,7 @@ class Warehouse:
         self.silver = LayerStore(self.spark, self.root, "silver")
         self.gold = LayerStore(self.spark, self.root, "gold")
         self.load_log = LayerStore(self.spark, self.root, "bronze_load_log")
+        self.insights = LayerStore(self.spark, self.root, "insights")
 
     def read_bronze(self) -> DataFrame:
         return self.bronze.read("listings", C.LISTING_SCHEMA, C.LISTING_COLUMNS)
@@ -65,7 +66,8 @@ class Warehouse:
         v = version or self.gold.current()
         if v is None:
             raise LookupError("gold has no published version")
-        t = {n: self.gold.read(n, columns=GOLD_COLUMNS[n], version=v) for n in GOLD_TABLE_NAMES}
+        t = {n: self.gold.read(n, C.FACT_SCHEMA if n == "fact_listing" else None, GOLD_COLUMNS[n], v)
+             for n in GOLD_TABLE_NAMES}
         return Gold(t["dim_property"], t["dim_location"], t["fact_listing"], t["dim_listing_attributes"])
 
 
@@ -135,13 +137,26 @@ def silver_load(wh: Warehouse, bronze: DataFrame, loaded_at: dt.datetime | None
     return full_refresh(wh.silver, {"listings": build_silver(bronze, at)}, checks=checks, on_step=on_step)
 
 
+def stage_dimensions(wh: Warehouse, silver: DataFrame, version: str) -> Gold:
+    """Write both dimensions into ``version`` (unpublished).  The fact and the satellite
+    stay lazy; the fact looks its keys up in the written dimensions, broadcasting a
+    dimension only when its counted size is small."""
+    store = wh.gold
+    store.write(version, "dim_property", build_dim_property(silver))
+    store.write(version, "dim_location", build_dim_location(silver))
+    prop = store.read("dim_property", version=version)
+    loc = store.read("dim_location", version=version)
+    fact = build_fact(silver, [
+        (prop, C.PROPERTY_KEYS, "property_dim_id", prop.count()),
+        (loc, C.LOCATION_KEYS, "location_dim_id", loc.count()),
+    ], C.FACT_COLUMNS)
+    return Gold(prop, loc, fact, build_satellite(silver, "listing_id", C.SATELLITE_FLAGS))
+
+
 def stage_gold(wh: Warehouse, silver: DataFrame, version: str, on_step: StepHook | None = None) -> Gold:
     """Write the four gold tables of one load into ``version`` (unpublished) and return
-    them as read back.
-
-    Both dimensions are written first and read back; the fact looks its keys up in
-    those written dimensions, broadcasting a dimension only when its counted size is
-    small.
+    them as read back.  The fact has one storage segment per listing type, so sale-only
+    reads touch only sales; an empty-string type fails the load.
     """
     def step(name: str) -> None:
         if on_step is not None:
@@ -149,18 +164,11 @@ def stage_gold(wh: Warehouse, silver: DataFrame, version: str, on_step: StepHook
 
     store = wh.gold
     step("write:gold.dimensions")
-    store.write(version, "dim_property", build_dim_property(silver))
-    store.write(version, "dim_location", build_dim_location(silver))
-    prop = store.read("dim_property", version=version)
-    loc = store.read("dim_location", version=version)
+    star = stage_dimensions(wh, silver, version)
     step("write:gold.fact_listing")
-    fact = build_fact(silver, [
-        (prop, C.PROPERTY_KEYS, "property_dim_id", prop.count()),
-        (loc, C.LOCATION_KEYS, "location_dim_id", loc.count()),
-    ], C.FACT_COLUMNS)
-    store.write(version, "fact_listing", fact)
+    store.write(version, "fact_listing", reject_empty_segment(star.fact_listing, "listing_type"), ["listing_type"])
     step("write:gold.dim_listing_attributes")
-    store.write(version, "dim_listing_attributes", build_satellite(silver, "listing_id", C.SATELLITE_FLAGS))
+    store.write(version, "dim_listing_attributes", star.dim_listing_attributes)
     return wh.read_gold(version)
 
 

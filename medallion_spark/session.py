@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -29,18 +28,6 @@ def build_session(master: str | None = None, app_name: str = "medallion", conf:
     return builder.getOrCreate()
 
 
-def relax_constraint_inference(spark: SparkSession) -> None:
-    """Turn off Catalyst's constraint propagation for this session.
-
-    Plans that convert all 50 feed fields carry 50 aliased conversion expressions; with
-    a filter above them, inferring constraints over every alias combination costs the
-    optimizer seconds to minutes before any task runs.  Turning it off only drops
-    inferred filters (such as extra not-null checks on join keys); results are the same.
-    """
-    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
-        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

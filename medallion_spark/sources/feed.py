@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from medallion_spark import contracts as C
 from medallion_spark.functions.conversions import convert
-from medallion_spark.session import relax_constraint_inference
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -37,37 +36,27 @@ def bad_columns(columns: list[str] | None = None) -> Column:
     return F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, _, bad in conversions(columns)]))
 
 
-def conform_types(feed: DataFrame) -> DataFrame:
-    """Every feed row typed: ``file_id``, ``line_no``, the 50 columns (null where
-    conversion fails) and ``bad_columns``.  No shuffle.
+def conform_types(feed: DataFrame, keys: list[str] = LINE_KEY) -> DataFrame:
+    """Every row typed: ``keys``, the 50 columns (null where conversion fails) and
+    ``bad_columns``.  No shuffle.
 
-    Each conversion is computed once, next to its raw text, and the failure flags are
-    read off the pair in a second projection; the generated code stays small and
-    every converted value is evaluated a single time.
+    The converted values and then the names of failing fields pass through generators.
+    Each value is computed once, and a filter on ``bad_columns`` refers to a plain column:
+    as an expression over 50 others, the optimizer would try every way to rewrite it.
     """
-    relax_constraint_inference(feed.sparkSession)
-    conv = conversions()
-    paired = feed.select(
-        *LINE_KEY,
-        *[typed.alias(f"_t_{name}") for name, typed, _ in conv],
-        *[F.col(name).alias(f"_r_{name}") for name, _, _ in conv],
-    )
+    typed = F.struct(*[value.alias(name) for name, value, _ in conversions()])
+    both = feed.select(*keys, *C.LISTING_COLUMNS, F.explode(F.array(typed)).alias("_typed"))
     failing = F.array_compact(F.array(*[
-        F.when(F.col(f"_r_{name}").isNotNull() & F.col(f"_t_{name}").isNull(), F.lit(name))
-        for name, _, _ in conv
+        F.when(F.col(name).isNotNull() & F.col(f"_typed.{name}").isNull(), F.lit(name)) for name in C.LISTING_COLUMNS
     ]))
-    return paired.select(
-        *LINE_KEY,
-        *[F.col(f"_t_{name}").alias(name) for name, _, _ in conv],
-        failing.alias("bad_columns"),
-    )
+    return (both.select(*keys, "_typed", F.explode(F.array(failing)).alias("bad_columns"))
+            .select(*keys, "_typed.*", "bad_columns"))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """One row per distinct failing field: ``file_id``, ``line_no``, ``column_name`` and
     the field's raw text.  Failing fields are picked out before any shuffle, so only
     they are deduplicated (repeated identical lines give one row)."""
-    relax_constraint_inference(feed.sparkSession)
     conv = conversions()
     failing = F.array_compact(F.array(*[
         F.when(bad, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
@@ -134,7 +123,6 @@ def id_profile(feed: DataFrame) -> DataFrame:
     The first aggregation runs per ``(file_id, listing_id)``, which spreads a large file
     over many tasks; the per-file step then sees one row per id.
     """
-    relax_constraint_inference(feed.sparkSession)
     has_bad = F.size(bad_columns()) > 0
     per_id = feed.groupBy("file_id", "listing_id").agg(
         F.count(F.lit(1)).alias("_n"),

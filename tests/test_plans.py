@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from medallion_spark import contracts as C
@@ -36,6 +37,14 @@ def test_no_report_runs_python(spark, sf001):
         assert "EvalPython" not in plan, name
 
 
+@pytest.mark.parametrize("name", ["region_ranking", "price_by_floor", "price_by_building_type",
+                                  "region_type_medians", "dim_property", "dim_location"])
+def test_listings_are_scanned_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()  # shared shuffles show in the final plan only
+    assert _plan(df).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_sale_reads_touch_only_the_sale_segment(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="segments-"), "fact")
     write_segmented(jobs.gold(spark, sf001).fact_listing, path)
