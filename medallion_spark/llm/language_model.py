@@ -1,36 +1,50 @@
-"""Language-model scoring with context-tree weighting, next to a unigram word model.
-
-The context-tree model predicts the next byte of a text bit by bit.  The context is the 16
-bits of the two bytes before it.  For every bit decision and every context depth from 0 to
-16 bits there is a Krichevsky-Trofimov estimate, and context-tree weighting mixes the
-depths in proportion to how well each would have coded the training texts.  Training
-counts byte triples over all training documents in Spark; there are at most 2^24
-different ones, which bounds the table that is sent to the tasks at 64 MB.
-
-The unigram model needs the count of every word.  The most frequent words, a fixed number,
-travel to the tasks; all other words meet their counts in a join.
+"""Language-model scoring with byte contexts of every length up to six, next to a unigram word model.
+
+The byte model predicts the next byte of a text from the six bytes before it.  Training
+counts every sequence of seven bytes in Spark; the counts of all shorter contexts follow
+from these.  For contexts of up to two bytes, context-tree weighting mixes the depths from 0 to
+16 bits in proportion to how well each would have coded the training texts, bit by bit, with
+a Krichevsky-Trofimov estimate for every bit decision.  Contexts of three to six bytes refine
+that by Kneser-Ney smoothing: each takes a discount off its counts and hands it to the next
+shorter context, which counts in how many different longer ones a byte was seen.  A context
+that training never saw changes nothing.
+
+The number of sequences and of words grows with the training texts.  The most frequent ones,
+a fixed number, travel to the tasks; all others meet their estimates or counts in a join.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medallion_spark.llm.text import in_chunks
 from medallion_spark.session import checkpoint_root
 
+#: Depth of the weighted context tree.
 CONTEXT_BITS = 16
+#: Bytes of the longest context.
+CONTEXT_BYTES = 6
+#: Taken off every count of a longer context in favour of shorter ones.
+DISCOUNT = 0.9
 SMOOTHING = 0.1
 #: Words whose counts are sent to every task: about 20 MB.
 FREQUENT_WORDS = 200_000
+#: Byte sequences whose estimates are sent to every task, at most: 48 MB, and 128 MB once unpacked.
+FREQUENT_SEQUENCES = 4_000_000
 
-#: Ends every text.  The byte never occurs in UTF-8; two of them precede the first byte.
+#: Ends every text.  The byte never occurs in UTF-8; six of them precede the first byte.
 _STOP = b"\xff"
+#: An odd factor, so that multiplying by it modulo 2^56 keeps different sequences different.
+_SPREAD = np.uint64(0x9E3779B97F4A7D)
 #: The end of a text among the words; it cannot be a word.
 _END = b"\n"
 
@@ -95,13 +109,80 @@ def context_tree(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(table.reshape(256, 256, 256).transpose(1, 0, 2)).ravel()
 
 
-def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte triples of the texts with their stops, where each text starts, and the places
-    in between that belong to no text."""
-    joined = np.frombuffer(_STOP * 2 + b"".join(t + _STOP * 2 for t in texts), np.uint8).astype(np.uint32)
-    codes = joined[:-2] << 16 | joined[1:-1] << 8 | joined[2:]
-    ends = np.cumsum([len(t) + 2 for t in texts])
-    return codes, np.concatenate(([0], ends[:-1])), ends - 1
+def _sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts and their ends after its context, and where each text starts.
+
+    A sequence is one number: the context from the latest byte to the earliest, then the byte.
+    """
+    stops = _STOP * CONTEXT_BYTES
+    joined = np.frombuffer(stops + b"".join(t + stops for t in texts), np.uint8)
+    sizes = np.array([len(t) + 1 for t in texts])
+    gap = CONTEXT_BYTES - 1
+    size = len(joined) - CONTEXT_BYTES
+    codes = joined[CONTEXT_BYTES:].astype(np.uint64)
+    for back in range(1, CONTEXT_BYTES + 1):
+        start = CONTEXT_BYTES - back
+        codes |= joined[start:start + size].astype(np.uint64) << np.uint64(8 * (CONTEXT_BYTES + 1 - back))
+    inside = np.ones(size, bool)
+    ends = np.cumsum(sizes + gap)
+    for step in range(1, gap + 1):
+        inside[ends - step] = False
+    return codes[inside], np.concatenate(([0], np.cumsum(sizes)[:-1]))
+
+
+def estimates(codes: np.ndarray, counts: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each sequence after its context.
+
+    ``codes`` are different sequences in rising order, with all counted ones that share their
+    latest three context bytes.  ``tree`` holds the estimates after two bytes.
+    """
+    codes = codes.astype(np.uint64)
+    byte = codes & np.uint64(255)
+    latest, before = codes >> np.uint64(48), codes >> np.uint64(40) & np.uint64(255)
+    chance = 10.0 ** tree[before << np.uint64(16) | latest << np.uint64(8) | byte].astype(float)
+    levels, n = [], counts.astype(float)
+    for depth in range(CONTEXT_BYTES, 2, -1):
+        context = codes >> np.uint64(8 * (CONTEXT_BYTES + 1 - depth))
+        pairs, first, pair = np.unique(context << np.uint64(8) | byte, return_index=True, return_inverse=True)
+        seen = np.bincount(pair, n, len(pairs))
+        levels.append((pairs >> np.uint64(8), pair, seen))
+        n = np.zeros(len(codes))
+        n[first] = seen > 0
+    for contexts, pair, seen in reversed(levels):
+        owner = np.cumsum(np.diff(contexts, prepend=contexts[:1]) > 0)
+        taken = np.minimum(seen, DISCOUNT)
+        total, spare = np.bincount(owner, seen)[owner], np.bincount(owner, taken)[owner]
+        known = total[pair] > 0
+        chance[known] = ((seen - taken)[pair] + spare[pair] * chance)[known] / total[pair][known]
+    return np.log10(chance)
+
+
+class FrequentSequences:
+    """Estimates by sequence.  Every sequence has one place; the most frequent one keeps it."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, values: np.ndarray):
+        order = np.argsort(counts, kind="stable")
+        self.listed = codes[order].astype(np.uint64), values[order].astype(np.float32)
+
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Built where it is used: small inputs send little."""
+        (codes, values), checks = self.listed, np.zeros(1 << 24, np.uint32)
+        estimates = np.full(1 << 24, np.nan, np.float32)
+        place, check = self._place(codes)
+        checks[place], estimates[place] = check, values
+        return checks, estimates
+
+    @staticmethod
+    def _place(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spread = codes * _SPREAD & np.uint64((1 << 56) - 1)
+        return spread >> np.uint64(32), spread.astype(np.uint32)
+
+    def get(self, codes: np.ndarray) -> np.ndarray:
+        """The estimate of each sequence, NaN where there is none."""
+        checks, estimates = self.table
+        place, check = self._place(codes)
+        return np.where(checks[place] == check, estimates[place], np.float32(np.nan))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -112,15 +193,60 @@ def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[tupl
     return in_chunks(((i, t.as_py().lower()) for b in batches for i, t in zip(b.column(0).to_pylist(), b.column(1))), limit)
 
 
-def triple_counts(docs: DataFrame) -> DataFrame:
-    """How often each byte triple occurs in the lower-cased texts."""
+def sequence_counts(docs: DataFrame) -> DataFrame:
+    """How often each byte follows each context of six bytes in the lower-cased texts."""
     def run(batches):
-        for chunk in _chunks(batches, 1 << 22):
-            codes, _, gaps = _triples([t for _, t in chunk])
-            found, n = np.unique(np.delete(codes, gaps), return_counts=True)
-            yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n)], names=["code", "n"])
+        for chunk in _chunks(batches, 1 << 23):
+            found, n = np.unique(_sequences([t for _, t in chunk])[0], return_counts=True)
+            for start in range(0, len(found), 1 << 17):
+                part = slice(start, start + (1 << 17))
+                yield pa.record_batch([pa.array(found[part].astype(np.int64)), pa.array(n[part])], names=["code", "n"])
+
+    return _texts(docs).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+
 
-    return _texts(docs).mapInArrow(run, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+def sequence_estimates(counts: DataFrame, tree: Broadcast) -> DataFrame:
+    """Adds to counted sequences, and to others with count 0, the ``value`` of ``estimates``.
+
+    ``tree`` holds the compressed estimates after two bytes.
+    """
+    def run(batches):
+        after_two = np.frombuffer(zlib.decompress(tree.value), np.float32)
+
+        def evaluated(codes, n):
+            values = estimates(codes, n, after_two)
+            for start in range(0, len(codes), 1 << 17):
+                part = slice(start, start + (1 << 17))
+                yield pa.record_batch([pa.array(codes[part]), pa.array(n[part]), pa.array(values[part].astype(np.float32))],
+                                      names=["code", "n", "value"])
+
+        codes, n, limit = [], [], 1 << 20
+        for batch in batches:
+            codes.append(batch.column(0).to_numpy())
+            n.append(batch.column(1).to_numpy())
+            if sum(map(len, codes)) > limit:
+                all_codes, all_n = np.concatenate(codes), np.concatenate(n)
+                whole = np.searchsorted(all_codes, all_codes[-1] >> 32 << 32)  # the last group may go on
+                if whole:
+                    yield from evaluated(all_codes[:whole], all_n[:whole])
+                codes, n = [all_codes[whole:]], [all_n[whole:]]
+                limit = len(codes[0]) + (1 << 20)
+        if codes:
+            yield from evaluated(np.concatenate(codes), np.concatenate(n))
+
+    grouped = counts.select("code", "n").repartition(F.shiftright("code", 32)).sortWithinPartitions("code")
+    return grouped.mapInArrow(run, "code bigint, n bigint, value float")
+
+
+def _least_count(counts: DataFrame, limit: int) -> int:
+    """The lowest count that at most ``limit`` rows reach."""
+    least, rows = None, 0
+    for n, size in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        rows += size
+        if rows > limit:
+            return least or n + 1
+        least = n
+    return least or 1
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -150,7 +276,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under the smoothed
-    unigram model), ``score`` (log10 probability under the context-tree model) and
+    unigram model), ``score`` (log10 probability under the byte model) and
     ``bits_per_byte``, its code length over the bytes of the text and its end.  A null text
     counts as empty.  Without training texts every byte gets probability 1/256.
     """
@@ -162,16 +288,26 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     logs = np.log10(frequent["n"].to_numpy() + SMOOTHING).tolist()
     frequent = spark.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), logs)))
-    triples = triple_counts(training).toArrow()
-    table = spark.sparkContext.broadcast(context_tree(triples["code"].to_numpy(), triples["n"].to_numpy()))
+    counted = sequence_counts(training).checkpoint()
+    triple = F.expr("(code >> 40 & 255) << 16 | (code >> 48) << 8 | code & 255").cast("int").alias("code")
+    triples = counted.groupBy(triple).agg(F.sum("n").alias("n")).toArrow()
+    after_two = context_tree(triples["code"].to_numpy(), triples["n"].to_numpy())
+    tree = spark.sparkContext.broadcast(zlib.compress(after_two.astype(np.float32), 1))
+    least = _least_count(counted, FREQUENT_SEQUENCES)
+    common = sequence_estimates(counted, tree).where(F.col("n") >= least).toArrow()
+    table = spark.sparkContext.broadcast(FrequentSequences(*(common[c].to_numpy() for c in ("code", "n", "value"))))
+    del common, after_two
 
     def run(batches):
-        known, tree = frequent.value, table.value
+        known, sequences = frequent.value, table.value
         for chunk in _chunks(batches, 1 << 20):
             texts = [t for _, t in chunk]
-            codes, starts, gaps = _triples(texts)
-            logs = tree[codes].astype(float)
-            logs[gaps] = 0
+            codes, starts = _sequences(texts)
+            logs = sequences.get(codes).astype(float)
+            missing = np.flatnonzero(np.isnan(logs))
+            logs[missing] = 0
+            offsets = np.append(np.searchsorted(missing, starts), len(missing)).astype(np.int32)
+            unseen = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[missing].astype(np.int64)))
             tokens, found, rest, base = [], [], [], []
             for text in texts:
                 words = [*text.split(), _END]
@@ -183,16 +319,23 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.record_batch([
                 pa.array([i for i, _ in chunk], pa.int64()), pa.array([len(t) + 1 for t in texts], pa.int64()),
                 pa.array(tokens, pa.int64()), pa.array(found, pa.int64()), pa.array(base, pa.float64()),
-                pa.array(rest, pa.list_(pa.binary())), pa.array(np.add.reduceat(logs, starts))],
-                names=["doc_id", "size", "n_tokens", "found", "base", "rest", "score"])
+                pa.array(rest, pa.list_(pa.binary())), unseen, pa.array(np.add.reduceat(logs, starts))],
+                names=["doc_id", "size", "n_tokens", "found", "base", "rest", "codes", "common_score"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary"))
     scored = rows.mapInArrow(run, "doc_id bigint, size bigint, n_tokens bigint, found bigint, base double, "
-                                  "rest array<binary>, score double")
+                                  "rest array<binary>, codes array<bigint>, common_score double")
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rare = (scored.select("row", F.explode("rest").alias("word")).join(vocabulary, "word", "left").groupBy("row")
             .agg(F.count("n").alias("rare_known"),
                  F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base")))
+    open_codes = scored.select("row", F.explode("codes").alias("code"))
+    needed = open_codes.select("code", F.lit(0).cast("bigint").alias("n")).distinct()
+    values = sequence_estimates(counted.unionAll(needed).groupBy("code").agg(F.sum("n").alias("n")), tree)
+    rare_bytes = (open_codes.join(values, "code").groupBy("row")
+                  .agg(F.sum(F.col("value").cast("double")).alias("rare_score")))
+    scored = scored.join(rare_bytes, "row", "left").withColumn(
+        "score", F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("found") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),

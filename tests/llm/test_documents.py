@@ -174,6 +174,28 @@ def test_scores_of_odd_texts(docs, empty):
         assert row.score < 0
 
 
+def test_scores_use_contexts_of_six_bytes(spark, monkeypatch):
+    """Only the sixth byte before it tells the last byte of these made-up texts."""
+    texts = [f"{first}-----{last}" for first, last in ("ax", "by", "cz")]
+    training = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts * 20)], SCHEMA)
+    wrong = ["a-----y", "b-----z", "c-----x", "a-----q", "unseen"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts + wrong)], SCHEMA)
+    scores = {r.doc_id: r.score for r in language_model.score(docs, training).collect()}
+    assert all(scores[i] > scores[i + 3] + 1 for i in range(3))
+    monkeypatch.setattr(language_model, "FREQUENT_SEQUENCES", 3)
+    joined = {r.doc_id: r.score for r in language_model.score(docs, training).collect()}
+    assert joined == pytest.approx(scores, rel=1e-5)
+
+
+def test_estimates_after_a_context_add_up():
+    tree = language_model.context_tree(np.array([0x616263, 0x616264]), np.array([5, 2]))
+    context = int.from_bytes(b"baxyzw", "big") << 8
+    counts = np.zeros(256, np.int64)
+    counts[[0x63, 0x64]] = 5, 2
+    values = language_model.estimates(context + np.arange(256), counts, tree)
+    assert (10.0 ** values).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_quality_counts_and_small_groups(docs):
     rows = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(rows) == len(ODD_TEXTS)
