@@ -16,15 +16,15 @@ from medallion_spark.llm.jobs import WORD_TOKENIZER, tokenizer_file
 from medallion_spark.session import scratch_dir
 from medallion_spark.sources.tables import read_table
 
-#: Below this score a text is not clearly in any one language.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents in a language that can be told; the labels are learnt from ``docs``."""
+    """Adds the language of each document and its score, learnt from the labels in ``docs``.
+
+    Only documents without a letter are dropped.  An unsure language, or none for want of
+    labels, says nothing against a text.
+    """
     found = language_id.identify(docs, language_id.fit(docs))
-    clear = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return found.where(clear).select(*docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
