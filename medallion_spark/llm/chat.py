@@ -51,7 +51,8 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def _running_totals(rows: DataFrame) -> DataFrame:
-    """Adds ``place`` and ``before``: turns and tokens before a turn in its conversation.
+    """Adds ``place`` and ``before``: turns and tokens before a turn in its conversation, and
+    ``system``: the tokens of the system turn that the conversation starts with, else 0.
 
     Rows are dealt by ranges of (conversation, turn).  Each task totals its own range, and
     the ranges of a conversation are then put one after another.
@@ -76,12 +77,16 @@ def _running_totals(rows: DataFrame) -> DataFrame:
     sorted_rows = rows.repartitionByRange("conv_id", "turn").sortWithinPartitions("conv_id", "turn", "role", "text")
     numbered = sorted_rows.mapInArrow(total, f"{kinds}, part int, place bigint, before bigint").checkpoint()
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = numbered.groupBy("conv_id", "part").agg(F.count(F.lit(1)).alias("_n"), F.sum("tokens").alias("_t"))
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.max(F.when((F.col("place") == 0) & (F.col("role") == "system"), F.col("tokens")))
+    parts = numbered.groupBy("conv_id", "part").agg(F.count(F.lit(1)).alias("_n"), F.sum("tokens").alias("_t"),
+                                                    opening.alias("_s"))
     parts = parts.select("conv_id", "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_place"),
-                         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"))
+                         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"),
+                         F.coalesce(F.first("_s").over(whole), F.lit(0)).alias("system"))
     return numbered.join(parts, ["conv_id", "part"]).select(
         "conv_id", "role", "text", "tokens", (F.col("place") + F.col("_place")).alias("place"),
-        (F.col("before") + F.col("_before")).alias("before"))
+        (F.col("before") + F.col("_before")).alias("before"), "system")
 
 
 _WRITTEN = "text string, fresh_from int, loss array<struct<start: int, end: int>>"
@@ -112,9 +117,12 @@ def format_windows(turns: DataFrame, tokenizer: str, budget: int = BUDGET_TOKENS
     ``fresh_from`` (the offset of the window's own turns after repeated ones) and ``loss``
     (spans of the text that train the model).  Offsets count code points.
 
-    Own turns take at most ``budget - history`` tokens, unless a single turn is longer: it
-    is never cut and forms its own window.  ``history`` tokens of earlier whole turns come
-    before them, after the system turn if the conversation starts with one.
+    A window takes at most ``budget`` tokens, unless a single turn is longer: it is never cut
+    and forms its own window.  If the conversation starts with a system turn, every later
+    window repeats it.  Of the tokens that it leaves, up to ``history``, but no more than half,
+    go to earlier whole turns and the others to the window's own turns.  A long turn displaces
+    first the history, then the system turn.  A system turn of more than seven eighths of the
+    budget is not repeated.
 
     Null roles and texts count as empty.  Turns follow their number, then role and text;
     null numbers come first, and repeated rows are separate turns.  Rows without a
@@ -122,25 +130,35 @@ def format_windows(turns: DataFrame, tokenizer: str, budget: int = BUDGET_TOKENS
     """
     spark = turns.sparkSession
     checkpoint_root(spark)
-    room = budget - history
     rows = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", count_tokens(spark, tokenizer)("text") + _MARK_TOKENS)
-    # Even spans hold the turns that lie within one stretch of ``room`` tokens, odd spans the turn across two.
-    stretch = lambda at: F.floor(at / room)
-    crosses = stretch(F.col("before") + F.col("tokens") - 1) > stretch(F.col("before"))
-    rows = _running_totals(rows).withColumn("window", 2 * stretch(F.col("before")) + crosses.cast("int")).checkpoint()
-
-    spans = rows.groupBy("conv_id", "window").agg(F.min("place").alias("_first"), F.min("before").alias("_start"))
+    escaped = F.regexp_replace("text", r"<(\\*)\|", r"<$1\\|")
+    rows = _running_totals(rows.withColumn("tokens", count_tokens(spark, tokenizer)(escaped) + _MARK_TOKENS))
+    rows = rows.withColumn("system", F.when(8 * F.col("system") <= 7 * budget, F.col("system")).otherwise(0))
+    repeats = (F.col("place") == 0) & (F.col("system") > 0)
+    left = budget - F.col("system")
+    past = F.least(F.lit(history), F.floor(left / 2))
+    # Even spans hold the turns that lie within one stretch of the room for own turns, odd spans the turn across two.
+    stretch = lambda at: F.floor(at / (left - past))
+    at = F.col("before") - F.col("system")
+    crosses = stretch(at + F.col("tokens") - 1) > stretch(at)
+    rows = rows.withColumns({
+        "before": at, "window": F.when(repeats, 0).otherwise(2 * stretch(at) + crosses.cast("int"))}).checkpoint()
+
+    spans = rows.groupBy("conv_id", "window").agg(
+        F.min("place").alias("_first"), F.min("before").alias("_start"), F.sum("tokens").alias("_size"),
+        F.max("system").alias("_system"))
+    spans = spans.withColumn("_system", F.when(F.col("_system") + F.col("_size") <= budget, F.col("_system")).otherwise(0))
     own = rows.select("conv_id", "window", "place", "role", "text", F.lit(True).alias("fresh"))
-    system = rows.where("place = 0 and role = 'system'").drop("window", "before", "tokens")
-    repeated_system = spans.where("_first > 0").join(system, "conv_id").select(
+    system = rows.where(repeats).select("conv_id", "place", "role", "text")
+    repeated_system = spans.where("_first > 0 and _system > 0").join(system, "conv_id").select(
         "conv_id", "window", "place", "role", "text", F.lit(False).alias("fresh"))
-    reach = F.explode(F.sequence(F.col("window"), 2 * stretch(F.col("before") + history) + 1))
+    reach = F.explode(F.sequence(F.col("window"), 2 * stretch(F.col("before") + past) + 1))
+    fits = F.col("_start") - F.col("before") <= F.least(F.col("_past"), budget - F.col("_size") - F.col("_system"))
     repeated_turns = (
-        rows.where("tokens <= {} and not (place = 0 and role = 'system')".format(history))
-        .withColumn("_own", F.col("window")).withColumn("window", reach).where("window > _own")
-        .join(spans, ["conv_id", "window"]).where(F.col("_start") - F.col("before") <= history)
+        rows.where((F.col("tokens") <= past) & ~repeats)
+        .withColumns({"_own": F.col("window"), "_past": past}).withColumn("window", reach).where("window > _own")
+        .join(spans, ["conv_id", "window"]).where(fits)
         .select("conv_id", "window", "place", "role", "text", F.lit(False).alias("fresh")))
     windows = (own.unionAll(repeated_system).unionAll(repeated_turns).groupBy("conv_id", "window")
                .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text", "fresh"))).alias("turns")))

@@ -251,3 +251,28 @@ def test_chat_windows_round_trip(spark):
     assert any(len(chat.parse(w.text[:w.fresh_from])) > 1 for w in later)
     back = {r.conv_id: r for r in chat.read_back(frame.sparkSession.createDataFrame(windows)).collect()}
     assert back[2].n_turns == 2 and back[2].loss_sha256 == sha("<|im_end|>" * 3)
+
+
+def test_chat_windows_keep_to_the_budget(spark):
+    """Made-up conversations with system turns of growing length, long turns and control strings."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    size = lambda turn: len(library.encode(chat.escape(turn[1]), add_special_tokens=False).ids) + 4
+    turns = []
+    for conversation, length in enumerate((0, 10, 60, 120, 160, 190, 400)):
+        turns += [(conversation, 0, "system", "rule " * length)] if length else []
+        turns += [(conversation, i, ["assistant", "user"][i % 2], ["word ", "<|"][i % 7 == 0] * (i * 37 % 90)) for i in range(1, 40)]
+        turns.append((conversation, 40, "assistant", "long " * 300))
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    windows = chat.format_windows(frame, tokenizer("byte_bpe_50k.json"), budget=200, history=60).collect()
+    for window in windows:
+        held = chat.parse(window.text)
+        assert sum(map(size, held)) <= 200 or len(held) == 1
+    for conversation in range(7):
+        own = sorted((w for w in windows if w.conv_id == conversation), key=lambda w: w.window)
+        assert [t for w in own for t in chat.parse(w.text[w.fresh_from:])] == [t[2:] for t in turns if t[0] == conversation]
+        system = next((t[2:] for t in turns if t[0] == conversation and t[2] == "system"), None)
+        for window in own if system and size(system) <= 175 else []:
+            fresh = chat.parse(window.text[window.fresh_from:])
+            assert chat.parse(window.text)[0] == system or sum(map(size, fresh)) + size(system) > 200
