@@ -1,7 +1,8 @@
 """From raw documents to an encoded training corpus, in five stages.
 
 Each stage takes the documents its predecessor kept, as a table with the columns of
-``documents``, and returns such a table; the last one adds what training reads.  ``run``
+``documents``, and returns such a table; the first one adds the language and the last one
+what training reads.  ``run``
 writes every stage to the shared checkpoint folder and reads it back, so a lost executor
 costs at most the current stage.
 """
