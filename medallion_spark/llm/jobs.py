@@ -18,6 +18,7 @@ from medallion_spark.llm import (
     language_id,
     language_model,
     mixing,
+    periodic_runs,
     quality,
     simhash,
     substring_dedup,
@@ -102,3 +103,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
     """Formats conversations as training windows and reports what the windows hold."""
     return chat.read_back(chat.format_windows(turns, tokenizer_file(BYTE_TOKENIZER)))
+
+
+def repetitive_passages(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its most repetitive one, and digests of all
+    runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    # A quotient of whole numbers below 2^26 orders runs exactly.
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), -r["start"],
+                                                    -r["period"], r["length"].alias("length")))
+    best = F.array_max(ranked)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    picked = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"),
+                          F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                          F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return picked.select(
+        "doc_id", "n_runs", (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.col3")).alias("period"), F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
