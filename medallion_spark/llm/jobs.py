@@ -21,6 +21,7 @@ from medallion_spark.llm import (
     periodic_runs,
     quality,
     simhash,
+    spelling,
     substring_dedup,
     token_counts,
 )
@@ -121,3 +122,8 @@ def repetitive_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "n_runs", (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"),
         (-F.col("best.col3")).alias("period"), F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
         "runs_sha256", "collapsed_sha256")
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of six letters and five occurrences or more with the spelling it stands for."""
+    return spelling.group_spellings(spelling.word_counts(docs))
