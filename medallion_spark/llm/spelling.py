@@ -54,7 +54,7 @@ def word_counts(docs: DataFrame, shortest: int = 6, least: int = 5, text: str =
                     counts.clear()
         yield batch(counts)
 
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary"))
+    rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary"))
     return rows.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
