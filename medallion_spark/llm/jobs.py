@@ -24,6 +24,7 @@ from medallion_spark.llm import (
     spelling,
     substring_dedup,
     token_counts,
+    token_files,
 )
 from medallion_spark.llm.text import held_out
 from medallion_spark.session import scratch_dir
@@ -32,6 +33,8 @@ from medallion_spark.sources.tables import read_table
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+#: Closes each document in token files.
+END_OF_DOCUMENT = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -127,3 +130,10 @@ def repetitive_passages(docs: DataFrame) -> DataFrame:
 def spelling_variants(docs: DataFrame) -> DataFrame:
     """Every word of six letters and five occurrences or more with the spelling it stands for."""
     return spelling.group_spellings(spelling.word_counts(docs))
+
+
+def documents_from_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as binary token ids and reports what the files hold for each."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_dir(spark, "token-files")
+    token_files.write(docs, tokenizer_file(BYTE_TOKENIZER), folder, END_OF_DOCUMENT)
+    return token_files.read(docs, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
