@@ -18,7 +18,9 @@ An interrupted or repeated task writes its file anew under another name; only fi
 from __future__ import annotations
 
 import json
+import sys
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,24 +31,80 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from medallion_spark.llm.token_counts import _CUT, _RUN, TokenCounter
 
-KEYS_A_PART = 1 << 14
+KEYS_A_PART = 1 << 11
+#: Chunks that a generation of a task's memory holds.
+_REMEMBERED = 300_000
+_LAST_LATIN = "\u024f"
 SLOT = np.dtype([("fingerprint", "<u4"), ("file", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 _FILES = "file int, name string, first_id bigint, start bigint, n_tokens bigint, width int"
 _ODD = 0x9E3779B97F4A7C15
 
 
+class _ByteSigns(dict):
+    """Maps the code point of a character to the signs by which the vocabulary writes its bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = signs = "".join(piece for piece, _ in self.pieces(chr(code)))
+        return signs
+
+
 class TokenPacker(TokenCounter):
-    """Maps a chunk to the packed token ids of one space and the chunk."""
+    """Maps a chunk to the packed token ids of one space and the chunk.
+
+    Words of Latin letters are pieces of their own, so they go straight to the merges.
+    Chunks are remembered for two generations: frequent ones stay, rare ones make room.
+    """
 
     def __init__(self, spec: str, dtype: str):
         super().__init__(spec)
-        self.dtype = dtype
+        self.code = {"<u2": "H", "<u4": "I"}[dtype]
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = self.by_chunk and not any(c.isalnum() for t in added for c in (t[:1], t[-1:]))
+        if self.words:
+            self.merge, self.signs = self.tokenizer.model.tokenize, _ByteSigns(self.tokenizer)
+            self.marks = {mark: self.whole(mark) for mark in ".,\n"}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        numbers = array(self.code, ids)
+        if sys.byteorder == "big":
+            numbers.byteswap()
+        return numbers.tobytes()
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _piece(self, text: str, word: str) -> bytes:
+        """Ids of ``text``, which is ``word`` with or without a space before it."""
+        if self.words and word.isalpha() and max(word) <= _LAST_LATIN:
+            return self._packed([t.id for t in self.merge(text.translate(self.signs))])
+        return self.whole(text)
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk[-1:] in self.marks and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self.marks[chunk[-1]]
+        if self.words and "\n" in chunk:
+            # A single line break between other characters is a piece of its own.
+            before, _, after = chunk.partition("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return self[before] + self.marks["\n"] + (self._piece(after, after) if "\n" not in after else self.whole(after))
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._piece(" " + chunk, chunk)
+        if len(self) >= _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[chunk] = ids
+        return ids
 
     def pack(self, text: str) -> bytes:
         if not self.by_chunk:

@@ -1,6 +1,7 @@
 """Token files against the tokenizer library, on documents made up for the test."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -73,3 +74,14 @@ def test_report_of_a_table(spark, tokenizer, tmp_path):
         ids = ids_of(library, TEXTS[doc_id])
         assert got[doc_id] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+def test_packed_texts_equal_those_of_the_library(tokenizer):
+    with open(tokenizer) as spec:
+        packer = token_files.TokenPacker(spec.read(), "<u2")
+    library, rng = Tokenizer.from_file(tokenizer), random.Random(2)
+    parts = ["word", "Word", "é", "ÉTÉ", "ß", "ŉ", "'s", ".", ",", "\n", "\t", " ", "  ", "12", "٣", "<|endoftext|>", "<|", "ªº", "a\u0301", "日",
+             "\xa0", "\u2028", "ɏ", "ɐ", "🙂", "\x00", "ing", "straße"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) + rng.choice(["", "", " "]) for _ in range(rng.randrange(9)))
+        assert np.frombuffer(packer.pack(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
