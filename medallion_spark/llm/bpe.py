@@ -16,11 +16,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 #: Stands for the end of a word inside the automaton; byte-level pieces never contain it.
 _END = "\0"
 #: Distinct strings that a generation of a task's memory holds.
-_REMEMBERED = 350_000
+_REMEMBERED = 250_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -161,8 +161,18 @@ class PrefixEncoder(dict):
         self[chunk] = ids
         return ids
 
-    def encode(self, raw: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, raw.split())), np.int32)
+    def encode(self, raw: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, raw.split()))
+
+
+def _listed(pieces: Iterable[bytes], width: int) -> tuple[pa.Buffer, pa.Buffer]:
+    """The ends of all pieces, in units of ``width`` bytes, and the pieces in one buffer.
+    Holding a batch only once keeps a task's memory low."""
+    joined, ends = bytearray(), array("i", [0])
+    for piece in pieces:
+        joined += piece
+        ends.append(len(joined) // width)
+    return pa.py_buffer(ends), pa.py_buffer(joined)
 
 
 @lru_cache(maxsize=2)
@@ -191,9 +201,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         encoder = _encoder(spec.value)
-        found = [encoder.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        ends, ids = _listed((encoder.encode(t.as_py()) for t in texts), 4)
+        numbers = pa.Array.from_buffers(pa.int32(), ids.size // 4, [None, ids])
+        return pa.Array.from_buffers(pa.list_(pa.int32()), len(texts), [None, ends], children=[numbers])
 
     return docs.withColumn(ids, run(F.coalesce(text, F.lit("")).cast("binary")))
 
@@ -207,16 +217,18 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decod
     def run(lists: pa.Array) -> pa.Array:
         tokens = _tokens(spec.value)
         known = lambda i: 0 <= i < len(tokens) and tokens[i] is not None
-        out = []
-        for found in lists:
+
+        def decoded(found: pa.ListScalar) -> bytes:
             numbers = found.values.to_numpy(zero_copy_only=False).tolist() if found.is_valid else []
             try:
-                out.append(" ".join(map(tokens.__getitem__, numbers)) if min(numbers, default=0) >= 0 else None)
+                if min(numbers, default=0) >= 0:
+                    return " ".join(map(tokens.__getitem__, numbers)).encode()
             except (IndexError, TypeError):
-                out.append(None)
-            if out[-1] is None:
-                out[-1] = " ".join(tokens[i] for i in numbers if i is not None and known(int(i)))
-        return pa.array(out, pa.string())
+                pass
+            return " ".join(tokens[i] for i in numbers if i is not None and known(int(i))).encode()
+
+        ends, joined = _listed(map(decoded, lists), 1)
+        return pa.Array.from_buffers(pa.string(), len(lists), [None, ends, joined])
 
     return docs.withColumn(text, run(F.col(ids)))
 
