@@ -9,6 +9,8 @@ report is ever collected, by ``enforce``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 
 from medallion_spark.functions.formatting import ratio_rounded
 
+log = logging.getLogger(__name__)
+
 CHECK_SCHEMA = T.StructType([
     T.StructField("check", T.StringType(), False),
     T.StructField("observed", T.LongType(), True),
@@ -243,14 +247,16 @@ def quality_report(layers: dict[str, list[DataFrame]]) -> DataFrame:
     return out
 
 
-def enforce(report: DataFrame) -> list[dict]:
+def enforce(report: DataFrame, report_only: Collection[str] = ()) -> list[dict]:
     """Collect a (small) report, and raise QualityError if any status is FAIL.
 
-    Every check is evaluated and returned before raising, so one failure never hides
-    another.
+    Every check is evaluated and logged before raising, so one failure never hides another.
+    Checks named in ``report_only`` never raise.
     """
     rows = [r.asDict() for r in report.collect()]
-    failures = [r for r in rows if r["status"] == "FAIL"]
+    for r in rows:
+        log.log(logging.INFO if r["status"] == "PASS" else logging.WARNING, "check %s", r)
+    failures = [r for r in rows if r["status"] == "FAIL" and r["check"] not in report_only]
     if failures:
         raise QualityError(failures)
     return rows

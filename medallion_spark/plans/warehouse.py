@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +71,11 @@ class Warehouse:
         return Gold(t["dim_property"], t["dim_location"], t["fact_listing"], t["dim_listing_attributes"])
 
 
-def enforcer(make_checks: Callable[[dict[str, DataFrame]], list[DataFrame]], layer: str):
+def enforcer(make_checks: Callable[[dict[str, DataFrame]], list[DataFrame]], layer: str,
+             report_only: Collection[str] = ()):
+    """A check step for ``full_refresh``: any FAIL but those of ``report_only`` rejects the load."""
     def run(tables: dict[str, DataFrame]) -> None:
-        Q.enforce(Q.quality_report({layer: make_checks(tables)}))
+        Q.enforce(Q.quality_report({layer: make_checks(tables)}), report_only)
     return run
 
 
@@ -179,7 +181,8 @@ def gold_load(wh: Warehouse, silver: DataFrame,
 
     The tables are staged in a new version (``stage_gold``); primary, natural and
     foreign keys and required columns are checked on the written tables before the one
-    pointer switch, and any failure keeps the old gold.
+    pointer switch, and any failure keeps the old gold.  ``checks`` adds to these; its checks
+    of values are only reported.
     """
     store = wh.gold
     version = store.new_version()
@@ -189,7 +192,7 @@ def gold_load(wh: Warehouse, silver: DataFrame,
             on_step("check:gold")
         report = Q.quality_report({"gold": K.gold_constraint_checks(written)
                                    + (checks(written) if checks else [])})
-        Q.enforce(report)
+        Q.enforce(report, K.VALUE_CHECKS)
         if on_step is not None:
             on_step("publish:gold")
         store.publish(version)
@@ -219,8 +222,11 @@ def warehouse_refresh(spark: SparkSession, feed_dir: str, warehouse_root: str,
                       on_step: StepHook | None = None) -> list[dict]:
     """Feed files to bronze, silver and gold, each layer checked before publishing.
 
-    A layer whose checks FAIL (WARN passes) is not published and the run stops there,
-    leaving it and every later layer as they were.  Returns one entry per table:
+    A layer with an empty table, a broken key, a missing price or a fact that differs from
+    silver in its number of rows is not published, and the run stops there, leaving it and
+    every later layer as they were.  Value checks (prices, rooms, build years, size of the
+    property dimension) are reported and stop nothing.  The result of every check is logged.
+    Returns one entry per table:
     ``table_name``, readable ``rows`` after the run and ``status`` ('published' when
     this run replaced it, else 'kept').  Row counts and durations are logged per layer.
     """
@@ -229,21 +235,18 @@ def warehouse_refresh(spark: SparkSession, feed_dir: str, warehouse_root: str,
     files, feed = read_feed_files(spark, feed_dir), read_feed_rows(spark, feed_dir)
     try:
         t = time.perf_counter()
-        replaced = bronze_load(wh, files, feed, checks=enforcer(lambda ts: K.bronze_checks(ts["listings"]), "bronze"),
-                               on_step=on_step)
+        replaced = bronze_load(wh, files, feed, on_step=on_step,
+                               checks=enforcer(lambda ts: K.bronze_checks(ts["listings"]), "bronze", K.VALUE_CHECKS))
         log.info("bronze: replaced=%s in %.1fs", replaced, time.perf_counter() - t)
         if wh.bronze.current() is not None:
             t = time.perf_counter()
-            silver_load(wh, wh.read_bronze(), loaded_at,
-                        checks=enforcer(lambda ts: K.silver_load_checks(ts["listings"], as_of), "silver"),
-                        on_step=on_step)
+            silver_load(wh, wh.read_bronze(), loaded_at, on_step=on_step,
+                        checks=enforcer(lambda ts: K.silver_load_checks(ts["listings"], as_of), "silver", K.VALUE_CHECKS))
             log.info("silver: published in %.1fs", time.perf_counter() - t)
             t = time.perf_counter()
             silver = wh.read_silver()
             gold_load(wh, silver.drop(C.LOAD_STAMP_COLUMN),
-                      checks=lambda g: [Q.check_row_counts(silver, g.fact_listing),
-                                        Q.check_dimension_ratio(g.dim_property, g.fact_listing)],
-                      on_step=on_step)
+                      checks=lambda g: K.gold_refresh_checks(silver, g), on_step=on_step)
             log.info("gold: published in %.1fs", time.perf_counter() - t)
     except Q.QualityError as err:
         log.warning("refresh stopped: %s", err)
