@@ -21,6 +21,7 @@ from medallion_spark.operators.star import build_satellite
 from medallion_spark.plans import checks as K
 from medallion_spark.plans import insights
 from medallion_spark.plans import listings as L
+from medallion_spark.plans import load_effects
 from medallion_spark.plans import pricing
 from medallion_spark.plans import reports as R
 from medallion_spark.plans import scrapes
@@ -28,6 +29,7 @@ from medallion_spark.plans import warehouse as WH
 from medallion_spark.plans.locations import spelling_merges, spelling_variants
 from medallion_spark.session import scratch_dir
 from medallion_spark.sources import feed as FD
+from medallion_spark.sources.history import ListingHistory
 from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings, read_table
 
 # The date the range checks of the quality jobs are evaluated at.
@@ -371,5 +373,29 @@ def region_price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return scrapes.price_changes_by_week(read_table(spark, data_dir, "region_sightings"))
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrapes.time_on_market(read_table(spark, data_dir, "region_sightings"))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of all scrapes but each region's last, extend it by these, read it."""
+    sightings = read_table(spark, data_dir, "region_sightings")
+    history = ListingHistory(spark, scratch_dir(spark, "history"))
+    last = sightings.groupBy("region").agg(F.max("scraped_on").alias("scraped_on"))
+    history.add(sightings.join(last, ["region", "scraped_on"], "left_anti"))
+    history.add(sightings)
+    return history.read()
+
+
+def region_medians_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_effects.region_medians_by_load(
+        read_listings(spark, data_dir), read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
+
+
+def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = FD.clean_lines(read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
+    return scrapes.prices_as_of(lines, read_table(spark, data_dir, "region_sightings"))
+
+
 def district_spelling_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_merges(keep_positive(spark, data_dir))

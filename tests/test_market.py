@@ -4,12 +4,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import listing_rows
 from medallion_spark.plans import jobs
 from medallion_spark.plans.pricing import price_drivers, price_outliers
-from medallion_spark.plans.scrapes import churn_by_week, price_changes_by_week
-from medallion_spark.sources.tables import read_listings
+from medallion_spark.plans.scrapes import churn_by_week, price_changes_by_week, prices_as_of
+from medallion_spark.sources.history import ListingHistory
+from medallion_spark.sources.tables import read_listings, read_table
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -57,3 +59,34 @@ def test_changes_between_scrapes(spark):
         (dt.date(2025, 1, 6), 0, 1, 1), (dt.date(2025, 1, 13), 1, 0, 0)}
     moves = {r.week_start.day: tuple(r)[2:] for r in price_changes_by_week(rows).collect()}
     assert moves == {6: (1, 1, 1.0, 10.0), 13: (1, 1, 1.0, 50.0)}
+
+
+def test_prices_as_of_the_day_a_line_was_scraped(spark, sf0001):
+    sightings = read_table(spark, sf0001, "region_sightings")
+    seen = sightings.where("price_usd > 0").collect()
+    some = sorted({s.listing_id for s in seen})[:40]
+    asked = [(n, 1, listing, dt.date(2025, 7, 1) + dt.timedelta(days=11 * k), Decimal(1000))
+             for n, listing in enumerate([*some, "unknown"]) for k in range(16)]
+    asked += [(99, 1, None, dt.date(2025, 8, 1), Decimal(1)), (99, 2, some[0], None, Decimal(1)), (99, 3, some[0], dt.date(2025, 8, 1), None)]
+    lines = spark.createDataFrame(asked, "file_id long, line_no long, listing_id string, date_scraped date, price_usd decimal(12,2)")
+    got = {(r.listing_id, r.date_scraped): (r.site_price, r.site_scraped_on) for r in prices_as_of(lines, sightings.unionAll(sightings)).collect()}
+    want = {}
+    for _, _, listing, day, price in asked[:-3]:
+        before = [s for s in seen if s.listing_id == listing and s.scraped_on <= day]
+        last = max(before, key=lambda s: (s.scraped_on, s.seen_at, s.sighting_id), default=None)
+        want[listing, day] = (last and last.price_usd, last and last.scraped_on)
+    assert got == want and any(price for price, _ in got.values())
+
+
+def test_history_grows_scrape_by_scrape(spark, tmp_path):
+    seen = [(1, "a", 100), (1, "b", 50), (2, "a", 100), (2, "c", 7), (3, "a", 100), (3, "b", 50), (5, "a", 90), (5, "c", None)]
+    rows = _sightings(spark, seen).selectExpr("*", "'Sale' as listing_type")
+    history = ListingHistory(spark, str(tmp_path))
+    assert history.read().count() == 0
+    for day in (1, 2, 3, 5):
+        assert history.add(rows.where(f"day(scraped_on) = {day}"))
+        assert not history.add(rows.where(f"day(scraped_on) <= {day}"))
+    got = sorted((r.listing_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.price_usd and int(r.price_usd)) for r in history.read().collect())
+    assert got == [("a", 1, 5, 100), ("a", 5, None, 90), ("b", 1, 2, 50), ("b", 3, 5, 50), ("c", 2, 3, 7), ("c", 5, None, None)]
+    with pytest.raises(ValueError):
+        history.add(rows.withColumn("scraped_on", F.lit(dt.date(2025, 1, 4))))
