@@ -35,8 +35,9 @@ def price_changes(versions: DataFrame) -> DataFrame:
     best = versions.groupBy("listing_id", "load_no").agg(F.max(F.struct(F.struct(*_RANK).alias("rank"), content.alias("row"))).alias("best"))
     by_load = Window.partitionBy("listing_id").orderBy("load_no")
     so_far = best.select("listing_id", "load_no", F.max("best").over(by_load).alias("best")).select("listing_id", "load_no", "best.row")
+    so_far = so_far.withColumn("old", F.lag("row").over(by_load))
     sides = F.array(F.struct(F.col("row").alias("row"), F.lit(1).alias("change")),
-                    F.struct(F.lag("row").over(by_load).alias("row"), F.lit(-1).alias("change")))
+                    F.struct(F.col("old").alias("row"), F.lit(-1).alias("change")))
     changes = so_far.select("load_no", F.inline(sides)).where("row.listing_type = 'Sale' and row.price_usd > 0")
     return (changes.groupBy("row.region", "row.price_usd", "load_no").agg(F.sum("change").alias("change")).where("change != 0"))
 
@@ -49,9 +50,9 @@ def medians_by_load(changes: DataFrame, loads: int, ranges: int = RANGES) -> Dat
     placed = changes.crossJoin(F.broadcast(cuts)).withColumn(
         "range", F.size(F.filter("cuts", lambda cut: cut < F.col("price_usd")))).drop("cuts")
     in_range = Window.partitionBy("region", "range").orderBy("load_no")
-    sums = placed.groupBy("region", "range", "load_no").agg(F.sum("change").alias("change")).select(
-        "region", "range", F.sum("change").over(in_range).alias("held"),
-        F.explode(F.sequence("load_no", F.coalesce(F.lead("load_no").over(in_range) - 1, F.lit(loads)))).alias("load_no"))
+    sums = placed.groupBy("region", "range", "load_no").agg(F.sum("change").alias("change")).withColumns({
+        "held": F.sum("change").over(in_range), "until": F.coalesce(F.lead("load_no").over(in_range) - 1, F.lit(loads))})
+    sums = sums.select("region", "range", "held", F.explode(F.sequence("load_no", "until")).alias("load_no"))
     after_load = Window.partitionBy("region", "load_no")
     ranked = sums.withColumns({"n": F.sum("held").over(after_load), "upto": F.sum("held").over(after_load.orderBy("range"))})
     low, high = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
