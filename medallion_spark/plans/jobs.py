@@ -19,6 +19,7 @@ from medallion_spark.operators import cleaning
 from medallion_spark.operators import quality as Q
 from medallion_spark.operators.star import build_satellite
 from medallion_spark.plans import checks as K
+from medallion_spark.plans import gold_merge
 from medallion_spark.plans import insights
 from medallion_spark.plans import listings as L
 from medallion_spark.plans import load_effects
@@ -30,6 +31,7 @@ from medallion_spark.plans.locations import spelling_merges, spelling_variants
 from medallion_spark.session import scratch_dir
 from medallion_spark.sources import feed as FD
 from medallion_spark.sources.history import ListingHistory
+from medallion_spark.sources.snapshot import feed_candidates
 from medallion_spark.sources.tables import read_feed_files, read_feed_rows, read_listings, read_table
 
 # The date the range checks of the quality jobs are evaluated at.
@@ -387,6 +389,16 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from the listings, merge every landed file into it in turn, and read it."""
+    merged = gold_merge.MergedGold(spark, scratch_dir(spark, "gold-merge"))
+    files, feed = read_feed_files(spark, data_dir), read_feed_rows(spark, data_dir)
+    merged.merge(gold_merge.as_first_load(read_listings(spark, data_dir)))
+    for file in files.orderBy("landed_at", "file_id").select("file_id").collect():
+        merged.merge(feed_candidates(feed.where(F.col("file_id") == file["file_id"]), files))
+    return gold_merge.listings_with_keys(merged.read())
+
+
 def region_medians_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_effects.region_medians_by_load(
         read_listings(spark, data_dir), read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
