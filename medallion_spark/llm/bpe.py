@@ -28,8 +28,9 @@ from tokenizers import Tokenizer
 
 #: Stands for the end of a word inside the automaton; byte-level pieces never contain it.
 _END = "\0"
-#: Distinct strings that a generation of a task's memory holds.
-_REMEMBERED = 250_000
+#: Distinct chunks that a generation of a task's memory holds, and pairs of tokens that it compares once.
+_REMEMBERED = 150_000
+_COMPARED = 250_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -71,7 +72,7 @@ class _Neighbours(dict):
         return True
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _COMPARED:
             self.clear()
         self[pair] = known = self._apart(pair >> 32, pair & 0xFFFFFFFF)
         return known
