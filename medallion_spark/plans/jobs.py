@@ -181,7 +181,10 @@ def feed_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.quarantine(read_feed_rows(spark, data_dir))
+    """Write the failing fields to a table of their own and read it."""
+    path = f"{scratch_dir(spark, 'quarantine')}/fields"
+    FD.quarantine(read_feed_rows(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

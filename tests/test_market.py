@@ -90,3 +90,9 @@ def test_history_grows_scrape_by_scrape(spark, tmp_path):
     assert got == [("a", 1, 5, 100), ("a", 5, None, 90), ("b", 1, 2, 50), ("b", 3, 5, 50), ("c", 2, 3, 7), ("c", 5, None, None)]
     with pytest.raises(ValueError):
         history.add(rows.withColumn("scraped_on", F.lit(dt.date(2025, 1, 4))))
+
+
+def test_preview_shows_ten_rows_of_bronze(spark, sf0001):
+    shown, bronze = jobs.bronze_preview(spark, sf0001), read_listings(spark, sf0001)
+    assert shown.columns == bronze.columns and shown.count() == 10
+    assert shown.exceptAll(bronze).count() == 0
