@@ -19,10 +19,13 @@ from medallion_spark.operators import cleaning
 from medallion_spark.operators import quality as Q
 from medallion_spark.operators.star import build_satellite
 from medallion_spark.plans import checks as K
+from medallion_spark.plans import comparables
+from medallion_spark.plans import drift
 from medallion_spark.plans import gold_merge
 from medallion_spark.plans import insights
 from medallion_spark.plans import listings as L
 from medallion_spark.plans import load_effects
+from medallion_spark.plans import price_index
 from medallion_spark.plans import pricing
 from medallion_spark.plans import reports as R
 from medallion_spark.plans import scrapes
@@ -412,5 +415,17 @@ def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.prices_as_of(lines, read_table(spark, data_dir, "region_sightings"))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feed_drift(read_feed_rows(spark, data_dir), read_feed_files(spark, data_dir))
+
+
+def asking_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index.asking_price_index(read_table(spark, data_dir, "region_sightings"))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparables.comparable_listings(read_listings(spark, data_dir))
+
+
 def district_spelling_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_merges(keep_positive(spark, data_dir))
