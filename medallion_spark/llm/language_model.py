@@ -1,23 +1,24 @@
-"""Language-model scoring with byte contexts of every length up to six, next to a unigram word model.
-
-The byte model predicts the next byte of a text from the six bytes before it.  Training
-counts every sequence of seven bytes in Spark; the counts of all shorter contexts follow
-from these.  For contexts of up to two bytes, context-tree weighting mixes the depths from 0 to
-16 bits in proportion to how well each would have coded the training texts, bit by bit, with
-a Krichevsky-Trofimov estimate for every bit decision.  Contexts of three to six bytes refine
-that by Kneser-Ney smoothing: each takes a discount off its counts and hands it to the next
-shorter context, which counts in how many different longer ones a byte was seen.  A context
-that training never saw changes nothing.
-
-The number of sequences and of words grows with the training texts.  The most frequent ones,
-a fixed number, travel to the tasks; all others meet their estimates or counts in a join.
+"""Language-model scoring by context-tree weighting, next to a unigram word model.
+
+The byte model predicts each byte of a text from up to six bytes before it, as eight
+yes-or-no decisions.  Every decision has a tree of contexts: its root knows nothing of the
+text so far, and each further level knows one byte more.  Each context holds a
+Krichevsky-Trofimov estimate from its counts, and context-tree weighting mixes those of all
+depths in proportion to how well they would have coded the training texts.  A context that
+training never saw for a decision has no say in it.
+
+Training counts every sequence of seven bytes in Spark; the counts of all shorter contexts
+follow from these.  Weights grow from the longest contexts to the root: tasks weigh contexts
+of three bytes and more, each for its own ones, and the driver the rest, whose number is
+bounded.  The most frequent sequences and words, a fixed number, travel to the tasks; all
+others meet their estimates or counts in a join.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -29,12 +30,8 @@ from pyspark.sql import functions as F
 from medallion_spark.llm.text import in_chunks
 from medallion_spark.session import checkpoint_root
 
-#: Depth of the weighted context tree.
-CONTEXT_BITS = 16
 #: Bytes of the longest context.
 CONTEXT_BYTES = 6
-#: Taken off every count of a longer context in favour of shorter ones.
-DISCOUNT = 0.9
 SMOOTHING = 0.1
 #: Words whose counts are sent to every task: about 20 MB.
 FREQUENT_WORDS = 200_000
@@ -57,56 +54,122 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(product)
 
 
-def _kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov estimator gives to the counted bits."""
-    out = np.zeros(len(zeros))
-    seen = np.flatnonzero(zeros + ones)
-    a, b = zeros[seen], ones[seen]
-    out[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1)
-    return out
+class _Rising:
+    """Log of start * (start + 1) * ... with n factors."""
 
+    def __init__(self, start: float, size: int = 1 << 12):
+        self.start, self.known = start, np.cumsum(np.log(np.concatenate(([1.0], start + np.arange(size - 1)))))
 
-def weighted_bit(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Probability of a one in every full context, mixed over all depths of the context tree.
+    def __call__(self, n: np.ndarray) -> np.ndarray:
+        out = self.known[np.minimum(n, len(self.known) - 1).astype(np.int64)]
+        large = np.flatnonzero(n >= len(self.known))
+        out[large] = _log_gamma(n[large] + self.start) - _log_gamma(np.array(self.start))
+        return out
 
-    The arrays hold a bit's counts per full context, the first context bit most significant.
+
+_HALVES, _WHOLES = _Rising(0.5), _Rising(1.0)
+
+
+def _log_kt(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the Krichevsky-Trofimov estimator gives to the counted decisions."""
+    return _HALVES(ones) + _HALVES(total - ones) - _WHOLES(total)
+
+
+def _weigh(total: np.ndarray, ones: np.ndarray, longer: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each context: the log probability of its decisions mixed over all depths from here,
+    the weight of its own estimate, and that estimate of a one.
+
+    ``longer`` is the sum of the first of these over the contexts one byte longer.
+    """
+    own, estimate = _log_kt(total, ones), (ones + 0.5) / (total + 1)
+    if longer is None:
+        return own, np.ones(len(own)), estimate
+    coded = np.logaddexp(own, longer) - np.log(2)
+    return coded, np.exp(own - coded) / 2, estimate
+
+
+def _shorter(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys without the earliest byte of their context, each once, and where each key's is.
+    The last byte of a key is not part of the context."""
+    return np.unique(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+
+
+def long_contexts(codes: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Weighs contexts of three bytes and more, one decision of the byte after another.
+
+    ``codes`` are sequences, with all counted ones that share their latest three context bytes;
+    ``wanted`` are places in it.  Yields for each decision the contexts of three bytes, cut to
+    two, with the decision as last byte; their log probabilities, decisions and ones; and for
+    each wanted sequence the same key and the mixed probability of a one, NaN where no context
+    is known.
     """
-    depths = []
-    coded = _kt_block(zeros, ones)
-    mixed = (ones + 0.5) / (zeros + ones + 1)
-    while len(zeros) > 1:
-        zeros, ones, deeper = (x.reshape(-1, 2).sum(axis=1) for x in (zeros, ones, coded))
-        here = _kt_block(zeros, ones)
-        coded = np.logaddexp(here, deeper) - np.log(2)
-        depths.append((np.exp(here - coded) / 2, (ones + 0.5) / (zeros + ones + 1)))
-    for weight, estimate in depths:  # from the longest context to none
-        mixed = mixed.reshape(len(weight), -1)
-        mixed = (weight * estimate)[:, None] + (1 - weight)[:, None] * mixed
-    return mixed.ravel()
-
-
-def context_tree(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of every byte after every two bytes, indexed by the byte triple."""
-    triples = np.zeros(1 << 24, np.float32)
-    triples[codes] = counts
-    # Contexts start with the latest byte: (latest, one before, next).
-    level = np.ascontiguousarray(triples.reshape(256, 256, 256).transpose(1, 0, 2)).reshape(1 << CONTEXT_BITS, 256)
-    levels = []
-    while level.shape[1] > 1:
-        levels.append(level)
-        level = level[:, ::2] + level[:, 1::2]
-    table = np.zeros((1 << CONTEXT_BITS, 1), np.float32)
-    for level in reversed(levels):
-        deeper = np.repeat(table, 2, axis=1)
-        used = level.any(axis=0)
-        for node in range(table.shape[1]):
-            one = 0.5
-            if used[2 * node] or used[2 * node + 1]:
-                one = weighted_bit(level[:, 2 * node].astype(float), level[:, 2 * node + 1].astype(float))
-            deeper[:, 2 * node] += np.log10(1 - one)
-            deeper[:, 2 * node + 1] += np.log10(one)
-        table = deeper
-    return np.ascontiguousarray(table.reshape(256, 256, 256).transpose(1, 0, 2)).ravel()
+    pairs, up = np.unique(codes, return_inverse=True)
+    levels, places = [(pairs, np.bincount(up, counts, len(pairs)), up)], [up[wanted]]
+    for _ in range(CONTEXT_BYTES - 3):
+        n = levels[-1][1]
+        pairs, up = _shorter(pairs)
+        levels.append((pairs, np.bincount(up, n, len(pairs)), up))
+        places.append(up[places[-1]])
+    for bit in range(8):
+        rest, longer, guess = np.uint64(8 - bit), None, np.full(len(wanted), np.nan)
+        for (pairs, n, up), place in zip(levels, places):
+            nodes = pairs >> rest
+            starts = np.diff(nodes, prepend=~nodes[:1]) != 0
+            first, owner = np.flatnonzero(starts), np.cumsum(starts) - 1
+            if longer is not None:
+                longer = np.bincount(owner[up[before]], coded, len(first))
+            total = np.add.reduceat(n, first)
+            ones = np.add.reduceat(n * (pairs >> rest - np.uint64(1) & np.uint64(1)), first)
+            coded, weight, estimate = _weigh(total, ones, longer)
+            longer, before, node = coded, first, owner[place]
+            mixed = np.where(np.isnan(guess), estimate[node], weight[node] * estimate[node] + (1 - weight[node]) * guess)
+            guess = np.where(total[node] > 0, mixed, guess)
+        decision = lambda pair: np.uint64(1 << bit) | (pair & np.uint64(255)) >> rest
+        yield (pairs[first] >> np.uint64(16) << np.uint64(8) | decision(pairs[first]), coded, total, ones,
+               codes[wanted] >> np.uint64(40) << np.uint64(8) | decision(codes[wanted]), guess)
+
+
+@dataclass
+class ShortContexts:
+    """Mixes estimates of up to two context bytes with what longer contexts say."""
+
+    keys: np.ndarray
+    #: What shorter contexts and the own one add to the probability of a one.
+    added: np.ndarray
+    #: The weight left for longer contexts.
+    left: np.ndarray
+    #: The own estimate, which takes that weight if no longer context is known.
+    estimate: np.ndarray
+    #: Probabilities where two bytes of context are not known, by the latest byte and decision.
+    ends: np.ndarray
+
+    @classmethod
+    def weigh(cls, keys: np.ndarray, longer: np.ndarray, total: np.ndarray, ones: np.ndarray) -> ShortContexts:
+        """From the sums over ``long_contexts`` by key, in rising order."""
+        levels = []
+        for _ in range(3):
+            coded, weight, estimate = _weigh(total, ones, longer)
+            shorter, up = _shorter(keys)
+            levels.append((keys, up, weight, estimate))
+            keys, (longer, total, ones) = shorter, (np.bincount(up, x, len(shorter)) for x in (coded, total, ones))
+        ends, added, left = np.full((256, 256), 0.5), np.zeros(len(keys)), np.ones(len(keys))
+        for depth, (keys, up, weight, estimate) in enumerate(reversed(levels)):
+            if depth == 0:
+                up = np.arange(len(keys))
+                ends[:, keys.astype(np.int64)] = estimate
+            elif depth == 1:
+                ends.ravel()[keys.astype(np.int64)] = added[up] + left[up] * estimate
+            added, left = added[up] + left[up] * weight * estimate, left[up] * (1 - weight)
+        return cls(keys, *(x.astype(np.float32) for x in (added, left, estimate, ends.ravel())))
+
+    def chance(self, keys: np.ndarray, guess: np.ndarray) -> np.ndarray:
+        """Probability of a one for each key, given that of the longer contexts."""
+        out = self.ends[(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)).astype(np.int64)].astype(float)
+        place = np.searchsorted(self.keys, keys)
+        known = np.flatnonzero(np.append(self.keys, np.uint64(0))[place] == keys)
+        place, guess = place[known], guess[known]
+        out[known] = self.added[place] + self.left[place] * np.where(np.isnan(guess), self.estimate[place], guess)
+        return out
 
 
 def _sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,31 +193,13 @@ def _sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], np.concatenate(([0], np.cumsum(sizes)[:-1]))
 
 
-def estimates(codes: np.ndarray, counts: np.ndarray, tree: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of each sequence after its context.
-
-    ``codes`` are different sequences in rising order, with all counted ones that share their
-    latest three context bytes.  ``tree`` holds the estimates after two bytes.
-    """
-    codes = codes.astype(np.uint64)
-    byte = codes & np.uint64(255)
-    latest, before = codes >> np.uint64(48), codes >> np.uint64(40) & np.uint64(255)
-    chance = 10.0 ** tree[before << np.uint64(16) | latest << np.uint64(8) | byte].astype(float)
-    levels, n = [], counts.astype(float)
-    for depth in range(CONTEXT_BYTES, 2, -1):
-        context = codes >> np.uint64(8 * (CONTEXT_BYTES + 1 - depth))
-        pairs, first, pair = np.unique(context << np.uint64(8) | byte, return_index=True, return_inverse=True)
-        seen = np.bincount(pair, n, len(pairs))
-        levels.append((pairs >> np.uint64(8), pair, seen))
-        n = np.zeros(len(codes))
-        n[first] = seen > 0
-    for contexts, pair, seen in reversed(levels):
-        owner = np.cumsum(np.diff(contexts, prepend=contexts[:1]) > 0)
-        taken = np.minimum(seen, DISCOUNT)
-        total, spare = np.bincount(owner, seen)[owner], np.bincount(owner, taken)[owner]
-        known = total[pair] > 0
-        chance[known] = ((seen - taken)[pair] + spare[pair] * chance)[known] / total[pair][known]
-    return np.log10(chance)
+def estimates(codes: np.ndarray, counts: np.ndarray, wanted: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """log10 probability of the last byte of each wanted sequence after its context."""
+    logs = np.zeros(len(wanted))
+    for bit, (*_, keys, guess) in enumerate(long_contexts(codes, counts, wanted)):
+        one = short.chance(keys, guess)
+        logs += np.log10(np.where(codes[wanted] >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+    return logs
 
 
 class FrequentSequences:
@@ -205,37 +250,58 @@ def sequence_counts(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def sequence_estimates(counts: DataFrame, tree: Broadcast) -> DataFrame:
-    """Adds to counted sequences, and to others with count 0, the ``value`` of ``estimates``.
+def by_context(counts: DataFrame) -> DataFrame:
+    """Sequences in order, all with the same latest three context bytes in one partition."""
+    return counts.select("code", "n").repartition(F.shiftright("code", 32)).sortWithinPartitions("code")
 
-    ``tree`` holds the compressed estimates after two bytes.
-    """
-    def run(batches):
-        after_two = np.frombuffer(zlib.decompress(tree.value), np.float32)
 
-        def evaluated(codes, n):
-            values = estimates(codes, n, after_two)
-            for start in range(0, len(codes), 1 << 17):
-                part = slice(start, start + (1 << 17))
-                yield pa.record_batch([pa.array(codes[part]), pa.array(n[part]), pa.array(values[part].astype(np.float32))],
-                                      names=["code", "n", "value"])
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sequences and counts in parts that never divide three latest context bytes."""
+    codes, n, limit = [], [], 1 << 19
+    for batch in batches:
+        codes.append(batch.column(0).to_numpy().astype(np.uint64))
+        n.append(batch.column(1).to_numpy())
+        if sum(map(len, codes)) > limit:
+            all_codes, all_n = np.concatenate(codes), np.concatenate(n)
+            whole = np.searchsorted(all_codes, all_codes[-1] >> np.uint64(32) << np.uint64(32))  # the last may go on
+            if whole:
+                yield all_codes[:whole], all_n[:whole]
+            codes, n = [all_codes[whole:]], [all_n[whole:]]
+            limit = len(codes[0]) + (1 << 19)
+    if sum(map(len, codes)):
+        yield np.concatenate(codes), np.concatenate(n)
 
-        codes, n, limit = [], [], 1 << 20
-        for batch in batches:
-            codes.append(batch.column(0).to_numpy())
-            n.append(batch.column(1).to_numpy())
-            if sum(map(len, codes)) > limit:
-                all_codes, all_n = np.concatenate(codes), np.concatenate(n)
-                whole = np.searchsorted(all_codes, all_codes[-1] >> 32 << 32)  # the last group may go on
-                if whole:
-                    yield from evaluated(all_codes[:whole], all_n[:whole])
-                codes, n = [all_codes[whole:]], [all_n[whole:]]
-                limit = len(codes[0]) + (1 << 20)
-        if codes:
-            yield from evaluated(np.concatenate(codes), np.concatenate(n))
-
-    grouped = counts.select("code", "n").repartition(F.shiftright("code", 32)).sortWithinPartitions("code")
-    return grouped.mapInArrow(run, "code bigint, n bigint, value float")
+
+def short_contexts(counts: DataFrame) -> ShortContexts:
+    """Weighs all contexts of sequences dealt ``by_context``; returns those of up to two bytes."""
+    def run(batches):
+        for codes, n in _whole_contexts(batches):
+            for keys, *sums, _, _ in long_contexts(codes, n, np.zeros(0, np.int64)):
+                found, place = np.unique(keys, return_inverse=True)
+                yield pa.record_batch([pa.array(found.astype(np.int32)), *(pa.array(np.bincount(place, x)) for x in sums)],
+                                      names=["key", "coded", "total", "ones"])
+
+    sums = counts.mapInArrow(run, "key int, coded double, total double, ones double").groupBy("key").agg(
+        *[F.sum(c).alias(c) for c in ("coded", "total", "ones")]).toArrow().sort_by("key")
+    keys, *values = (c.to_numpy() for c in sums.columns)
+    return ShortContexts.weigh(keys.astype(np.uint64), *values)
+
+
+def sequence_estimates(counts: DataFrame, short: Broadcast, least: int | None = None) -> DataFrame:
+    """The ``value`` of ``estimates`` for sequences counted ``least`` times or more, and for those
+    listed with count 0, next to their counted row if they have one.  The sequences are dealt
+    ``by_context``."""
+    def run(batches):
+        for codes, n in _whole_contexts(batches):
+            wanted = np.flatnonzero((n == 0) | (n >= least) if least else n == 0)
+            if len(wanted):
+                values = estimates(codes, n, wanted, short.value).astype(np.float32)
+                for start in range(0, len(wanted), 1 << 17):
+                    part = wanted[start:start + (1 << 17)]
+                    yield pa.record_batch([pa.array(codes[part].astype(np.int64)), pa.array(n[part]),
+                                           pa.array(values[start:start + (1 << 17)])], names=["code", "n", "value"])
+
+    return counts.mapInArrow(run, "code bigint, n bigint, value float")
 
 
 def _least_count(counts: DataFrame, limit: int) -> int:
@@ -288,15 +354,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     logs = np.log10(frequent["n"].to_numpy() + SMOOTHING).tolist()
     frequent = spark.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), logs)))
-    counted = sequence_counts(training).checkpoint()
-    triple = F.expr("(code >> 40 & 255) << 16 | (code >> 48) << 8 | code & 255").cast("int").alias("code")
-    triples = counted.groupBy(triple).agg(F.sum("n").alias("n")).toArrow()
-    after_two = context_tree(triples["code"].to_numpy(), triples["n"].to_numpy())
-    tree = spark.sparkContext.broadcast(zlib.compress(after_two.astype(np.float32), 1))
-    least = _least_count(counted, FREQUENT_SEQUENCES)
-    common = sequence_estimates(counted, tree).where(F.col("n") >= least).toArrow()
+    counted = by_context(sequence_counts(training)).checkpoint()
+    short = spark.sparkContext.broadcast(short_contexts(counted))
+    common = sequence_estimates(counted, short, _least_count(counted, FREQUENT_SEQUENCES)).toArrow()
     table = spark.sparkContext.broadcast(FrequentSequences(*(common[c].to_numpy() for c in ("code", "n", "value"))))
-    del common, after_two
+    del common
 
     def run(batches):
         known, sequences = frequent.value, table.value
@@ -331,7 +393,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                  F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base")))
     open_codes = scored.select("row", F.explode("codes").alias("code"))
     needed = open_codes.select("code", F.lit(0).cast("bigint").alias("n")).distinct()
-    values = sequence_estimates(counted.unionAll(needed).groupBy("code").agg(F.sum("n").alias("n")), tree)
+    values = sequence_estimates(by_context(counted.unionAll(needed)), short)
     rare_bytes = (open_codes.join(values, "code").groupBy("row")
                   .agg(F.sum(F.col("value").cast("double")).alias("rare_score")))
     scored = scored.join(rare_bytes, "row", "left").withColumn(

@@ -1,7 +1,9 @@
 """Document and chat operators against direct computations on small rows made up for the tests."""
 
 import collections
+import functools
 import hashlib
+import math
 import os
 import re
 
@@ -154,12 +156,57 @@ def test_mix_meets_targets_and_limits(spark):
     assert (target <= 3 * groups.source_size.first() + 1e-6).all()
 
 
-def test_context_tree_probabilities_add_up():
-    codes = np.array([0x616263, 0x616264, 0x626162])
-    table = language_model.context_tree(codes, np.array([5, 2, 9])).reshape(-1, 256)
-    for context in (0x6162, 0x6261, 0x0000):
-        assert (10.0 ** table[context].astype(float)).sum() == pytest.approx(1, abs=1e-3)
-    assert table[0x6162].argmax() == 0x63
+def tree_scores(training, texts, depth=6):
+    """log10 probability of each text and its end by a context tree kept in dictionaries."""
+    def decisions(text):
+        padded = b"\xff" * depth + lower(text).encode() + b"\xff"
+        for i in range(depth, len(padded)):
+            for bit in range(8):
+                yield padded[i - depth:i][::-1], (1 << bit) | padded[i] >> (8 - bit), padded[i] >> (7 - bit) & 1
+
+    counts, longer = collections.defaultdict(lambda: [0, 0]), collections.defaultdict(set)
+    for text in training:
+        for context, decision, bit in decisions(text):
+            for d in range(depth + 1):
+                counts[context[:d], decision][bit] += 1
+                if d:
+                    longer[context[:d - 1], decision].add(context[:d])
+
+    def log_kt(zeros, ones):
+        parts = [math.lgamma(n + 0.5) - math.lgamma(0.5) for n in (zeros, ones)]
+        return sum(parts) - math.lgamma(zeros + ones + 1)
+
+    @functools.cache
+    def coded(context, decision):
+        own = log_kt(*counts[context, decision])
+        if len(context) == depth:
+            return own
+        return np.logaddexp(own, sum(coded(c, decision) for c in longer[context, decision])) - math.log(2)
+
+    def one(context, decision, d=0):
+        here = context[:d], decision
+        if here not in counts:
+            return None
+        zeros, ones = counts[here]
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        deeper = one(context, decision, d + 1) if d < depth else None
+        weight = math.exp(log_kt(zeros, ones) - coded(*here)) / 2
+        return estimate if deeper is None else weight * estimate + (1 - weight) * deeper
+
+    def chance(context, decision, bit):
+        p = one(context, decision)
+        return 0.5 if p is None else p if bit else 1 - p
+
+    return [sum(math.log10(chance(*step)) for step in decisions(text)) for text in texts]
+
+
+@pytest.mark.parametrize("frequent", [4_000_000, 3])
+def test_scores_equal_those_of_a_context_tree(spark, docs, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_SEQUENCES", frequent)
+    texts = [t or "" for t in ODD_TEXTS]
+    want = tree_scores(texts[4:], texts)
+    got = {r.doc_id: r.score for r in language_model.score(docs, docs.where("doc_id > 3")).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-4)
 
 
 def test_scores_of_odd_texts(docs, empty):
@@ -187,15 +234,6 @@ def test_scores_use_contexts_of_six_bytes(spark, monkeypatch):
     assert joined == pytest.approx(scores, rel=1e-5)
 
 
-def test_estimates_after_a_context_add_up():
-    tree = language_model.context_tree(np.array([0x616263, 0x616264]), np.array([5, 2]))
-    context = int.from_bytes(b"baxyzw", "big") << 8
-    counts = np.zeros(256, np.int64)
-    counts[[0x63, 0x64]] = 5, 2
-    values = language_model.estimates(context + np.arange(256), counts, tree)
-    assert (10.0 ** values).sum() == pytest.approx(1, abs=1e-3)
-
-
 def test_quality_counts_and_small_groups(docs):
     rows = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(rows) == len(ODD_TEXTS)
