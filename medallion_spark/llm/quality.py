@@ -6,8 +6,10 @@ quarters of documents that lie closest together, so junk does not shape what cou
 as normal.  Documents whose Mahalanobis distance is beyond a chi-square limit are rejected.
 
 The estimates come from concentration steps over all documents: measure distances, keep
-the closest share of each group, estimate again.  Each step is two aggregations per group,
-which combine before they shuffle; a source with a third of all documents is no hot spot.
+the closest share of each group, estimate again, until no determinant falls any more.  This
+is done from three starts, and the smallest determinant wins.  A step is one aggregation by
+group and rounded distance, which combines before it shuffles; a source with a third of all
+documents is no hot spot.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion_spark.llm.text import covered, in_chunks, window_hashes, word_hashes
@@ -27,7 +29,10 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 #: Share of a group's documents that the estimates rest on.
 CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 4
+#: Estimates of so many groups and starts travel to all tasks (about 3 MB); more are joined.
+BROADCAST_ESTIMATES = 10_000
+#: Parts over which a group's documents are dealt where estimates are joined.
+SALTS = 64
 #: Squared distance beyond which a document is rejected.  For five normal statistics one
 #: document in about 10^8 lies beyond it; real texts have heavier tails.
 MAX_DISTANCE = 45.0
@@ -90,30 +95,76 @@ def _statistics() -> dict[str, Column]:
             "dup_lines": rate("n_dup_lines", 0.0), "capitals": rate("n_capitals", 0.12), "marks": rate("n_marks", 0.2)}
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance per group of the rows, as arrays."""
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Centre, inverse covariance and log determinant from the sums of each group's core."""
+    upper = np.triu_indices(len(_TOLERANCES))
+    floor = np.diag(np.square(list(_TOLERANCES.values())))
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            n, centre = row["n"], np.array(row["sums"]) / row["n"]
+            cov = np.zeros(floor.shape)
+            cov[upper] = np.array(row["products"]) / n
+            cov = cov + np.triu(cov, 1).T - np.outer(centre, centre)
+            # Trimming narrows the spread of a normal cloud; 1.6 undoes it for the closest 75% in 5 dimensions.
+            cov = (1.6 * n * cov + PRIOR_DOCUMENTS * floor) / (n + PRIOR_DOCUMENTS) + floor / 4
+            size = float(np.linalg.slogdet(cov)[1])
+            rows.append({"group": row["group"], "start": row["start"], "centre": centre.tolist(),
+                         "inverse": np.linalg.inv(cov).ravel().tolist(), "size": size, "least": min(row["least"], size),
+                         "fell": size < row["least"] - 1e-6})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three ways to measure distances before anything is known of a group: from the medians by
+    the tolerances or by the quartiles, and from the means by the standard deviations."""
+    quartiles = rows.groupBy("group").agg(*[
+        F.struct(F.percentile(F.round(c, 2), [0.25, 0.5, 0.75]).alias("q"), F.avg(c).alias("mean"),
+                 F.stddev_pop(c).alias("deviation")).alias(c) for c in _TOLERANCES])
+    median, mean = (F.array(*[of(F.col(c)) for c in _TOLERANCES]) for of in (lambda c: c["q"][1], lambda c: c["mean"]))
+
+    def inverse(spread):
+        diagonal = [1 / (spread(F.col(c)) * spread(F.col(c)) + t * t) for c, t in _TOLERANCES.items()]
+        return F.array(*[d if i == j else F.lit(0.0) for i, d in enumerate(diagonal) for j in range(len(diagonal))])
+
+    starts = [(median, lambda c: F.lit(0.0)), (median, lambda c: (c["q"][2] - c["q"][0]) / 1.35), (mean, lambda c: c["deviation"])]
+    return quartiles.select("group", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("start"), centre.alias("centre"), inverse(spread).alias("inverse"),
+                 F.lit(float("inf")).alias("least")) for n, (centre, spread) in enumerate(starts)])))
+
+
+def _beside(rows: DataFrame, fitted: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows with their group's estimates, without gathering a group in one task."""
+    if fitted.count() <= BROADCAST_ESTIMATES:
+        return rows.join(F.broadcast(fitted), "group", how)
+    spread = fitted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(spread.withColumn("salt", F.col("salt").cast("bigint")), ["group", "salt"], how)
+
+
+def core_estimates(rows: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group's closest documents, as arrays: of all cores
+    found, those with the smallest determinant.  ``rows`` have ``group``, ``salt`` and the
+    statistics."""
     names = list(_TOLERANCES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
-    sums = rows.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in names]).alias("centre"),
-        F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("spread"))
-
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = np.triu_indices(len(names))
-        floor = np.diag(np.square(list(_TOLERANCES.values())))
-        for batch in batches:
-            inverses = []
-            for n, spread in zip(batch.column("n").to_pylist(), batch.column("spread").to_pylist()):
-                cov = np.zeros(floor.shape)
-                cov[upper] = spread
-                cov = cov + np.triu(cov, 1).T
-                # Trimming narrows the spread of a normal cloud; 1.6 undoes it for the closest 75% in 5 dimensions.
-                cov = (1.6 * n * cov + PRIOR_DOCUMENTS * floor) / (n + PRIOR_DOCUMENTS) + floor / 4
-                inverses.append(np.linalg.inv(cov).ravel().tolist())
-            yield pa.record_batch([batch.column("group"), batch.column("centre"), pa.array(inverses, pa.list_(pa.float64()))],
-                                  names=["group", "centre", "inverse"])
-
-    return sums.mapInArrow(invert, "group string, centre array<double>, inverse array<double>")
+    totals = {"sums": names, "products": [f"{a} * {b}" for i, a in enumerate(names) for b in names[i:]]}
+    key = ["group", "start", "least"]
+    ranked = Window.partitionBy(*key)
+    fitted, falling = _starts(rows).checkpoint(), True
+    while falling:
+        # Distances that differ by under a hundredth count as equal.
+        step = F.round(F.ln(_distance() + 1e-9) * 100).cast("int")
+        binned = _beside(rows, fitted).groupBy(*key, step.alias("step")).agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(F.expr(e)).alias(f"{t}{i}") for t, es in totals.items() for i, e in enumerate(es)])
+        nearer = F.sum("n").over(ranked.orderBy("step")) - F.col("n")
+        core = binned.withColumns({"nearer": nearer, "all": F.sum("n").over(ranked)}).where(F.col("nearer") < CORE_SHARE * F.col("all"))
+        sums = core.groupBy(*key).agg(F.sum("n").alias("n"), *[
+            F.array(*[F.sum(f"{t}{i}") for i in range(len(es))]).alias(t) for t, es in totals.items()])
+        fitted = sums.mapInArrow(_fit, "group string, start bigint, centre array<double>, inverse array<double>, "
+                                       "size double, least double, fell boolean").checkpoint()
+        falling = not fitted.where("fell").isEmpty()
+    best = F.min_by(F.struct("centre", "inverse"), F.struct("size", "start"))
+    return fitted.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
 def _distance() -> Column:
@@ -134,16 +185,9 @@ def judge(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.regexp_replace(c, "/", "//")), F.lit(""))
     rows = with_counts(docs).withColumn("base_failed", base_failed())
-    rows = rows.withColumns(_statistics() | {"group": F.concat(name("lang"), F.lit("/ "), name("source"))}).checkpoint()
-    sound = rows.where(~F.col("base_failed")).select("group", *_TOLERANCES)
-    # Start from the closest documents around the medians, as the spread is not known yet.
-    start = sound.groupBy("group").agg(F.array(*[F.percentile_approx(c, 0.5, 1000) for c in _TOLERANCES]).alias("centre"))
-    scale = np.diag(1 / np.square(list(_TOLERANCES.values()))).ravel().tolist()
-    fitted = start.withColumn("inverse", F.array(*map(F.lit, scale)))
-    for _ in range(CONCENTRATION_STEPS):
-        measured = sound.join(fitted, "group").select("group", *_TOLERANCES, _distance().alias("distance"))
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        fitted = _estimates(measured.join(limits, "group").where("distance <= limit")).checkpoint()
-    judged = rows.join(fitted, "group", "left").withColumn("distance", _distance())
+    rows = rows.withColumns(_statistics() | {"group": F.concat(name("lang"), F.lit("/ "), name("source")),
+                                             "salt": F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))}).checkpoint()
+    fitted = core_estimates(rows.where(~F.col("base_failed")).select("group", "salt", *_TOLERANCES)).checkpoint()
+    judged = _beside(rows, fitted, "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select("doc_id", *_COUNTS, "base_failed", "distance", kept.alias("kept"))

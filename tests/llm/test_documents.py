@@ -247,6 +247,38 @@ def test_quality_counts_and_small_groups(docs):
         assert rows[i].base_failed == (len(words) < 10 or 100 * len(repeats) > 20 * len(words))
 
 
+@pytest.mark.parametrize("broadcast", [10_000, 0])
+def test_outliers_lie_far_from_the_tightest_core(spark, monkeypatch, broadcast):
+    """Made-up texts, a fifth of them odd in one of two ways, against a search from many random starts."""
+    monkeypatch.setattr(quality, "BROADCAST_ESTIMATES", broadcast)
+    random, rows = np.random.default_rng(3), []
+    for i in range(400):
+        words = ["".join(random.choice(list("abcdefgh"), random.integers(2, 9))) for _ in range(random.integers(30, 200))]
+        words = [w.title() if random.random() < 0.1 else w + "," if random.random() < 0.1 else w for w in words]
+        words = [w.upper() + "##$|" for w in words] if i % 10 == 0 else [w * 4 for w in words] if i % 10 == 1 else words
+        rows.append((i, " ".join(words), "en", "s", None))
+    got = sorted(quality.judge(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: r.doc_id)
+    rate = lambda r, n, usual: math.sqrt((n + 20 * usual) / (r.n_words + 20))
+    x = np.array([[(r.word_chars + 110) / (r.n_words + 20), rate(r, r.n_symbols, 0), rate(r, r.n_dup_lines, 0),
+                   rate(r, r.n_capitals, 0.12), rate(r, r.n_marks, 0.2)] for r in got])
+    floor, best = np.diag(np.square([0.25, 0.2, 0.15, 0.15, 0.25])), (np.inf, None)
+    for _ in range(50):
+        core, size = random.choice(400, 20, replace=False), np.inf
+        while True:
+            cov = (1.6 * 300 * np.cov(x[core].T, bias=True) + 20 * floor) / 320 + floor / 4
+            away = x - x[core].mean(axis=0)
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away)
+            if len(core) == 300 and np.linalg.slogdet(cov)[1] >= size - 1e-9:
+                break
+            size = np.linalg.slogdet(cov)[1] if len(core) == 300 else np.inf
+            core = np.argsort(distance)[:300]
+        best = min(best, (size, distance.tolist()))
+    assert [r.distance for r in got] == pytest.approx(best[1], rel=0.05, abs=0.1)
+    assert [r.kept for r in got] == [not r.base_failed and r.distance <= quality.MAX_DISTANCE for r in got]
+    assert not any(r.kept for r in got[::10]) and np.mean([r.kept for r in got if r.doc_id % 10 > 1]) > 0.99
+    assert [r.n_symbols for r in got] == [len(re.findall(r"[#*$%&|<>]", t)) for _, t, *_ in rows]
+
+
 def test_languages_of_a_family_are_told_apart(spark):
     words = {"en": "the of and house", "de": "der und ist haus", "fr": "le et est maison", "es": "el y es casa"}
     rows = [(i, " ".join(np.random.default_rng(i).choice(w.split(), 30)), lang, None, None)
