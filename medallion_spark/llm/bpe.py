@@ -195,8 +195,8 @@ def _spec(spark, tokenizer: str):
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """The documents with a column of token ids of each whole text.  A null text counts as
-    empty and has no ids.  ``tokenizer`` is the path of a tokenizer file on the driver."""
+    """The documents with the token ids of each whole text in ``ids``, which replaces a column
+    of that name.  A null text counts as empty and has no ids.  ``tokenizer`` is the path of a tokenizer file on the driver."""
     spec = _spec(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("array<int>")
@@ -210,8 +210,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
 
 def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """The documents with the text of their token ids: tokens joined by spaces, special
-    ones included.  Null ids give an empty text; ids outside the vocabulary are left out."""
+    """The documents with the text of their token ids in ``decoded``, which replaces a column of
+    that name: tokens joined by spaces, special ones included.  Null ids give an empty text; ids outside the vocabulary are left out."""
     spec = _spec(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medallion_spark.llm.text import lower_ascii
+from medallion_spark.llm.text import lower_ascii, unused
 
 SALTS = 16
 
@@ -61,8 +61,8 @@ def duplicate_verdicts(docs: DataFrame, digest: Callable[[Column], Column] = sha
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without their exact copies, all columns unchanged, one row per text."""
-    lowest = F.lit(-(1 << 63))
-    rows = _keyed(docs, sha256).drop("_content").withColumn("_id", F.coalesce("doc_id", lowest))
-    keepers = duplicate_classes(docs).select("_digest", "_check", F.coalesce("keep_id", lowest).alias("_id"))
-    keys = ["_digest", "_check", "_id"]
+    lowest, content = F.lit(-(1 << 63)), lower_ascii(F.col("text"))
+    keys = unused(docs, "_digest", "_check", "_id")
+    rows = docs.withColumns(dict(zip(keys, [sha256(content), F.xxhash64(content), F.coalesce("doc_id", lowest)])))
+    keepers = duplicate_classes(docs).select("_digest", "_check", F.coalesce("keep_id", lowest)).toDF(*keys)
     return rows.join(keepers, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

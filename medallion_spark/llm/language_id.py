@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion_spark.llm.text import in_chunks
+from medallion_spark.llm.text import in_chunks, unused
 
 #: Related languages by ISO 639-1 code.  A language not listed is a family of its own.
 FAMILIES = {
@@ -150,8 +150,9 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumns({"_letters": letters, "_found": run(F.col("text").cast("binary"))})
+    letters, best = unused(docs, "_letters", "_found")
+    found = docs.withColumns({letters: F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)),
+                              best: run(F.col("text").cast("binary"))})
     return found.withColumns({
-        "lang_pred": F.when(F.col("_letters"), F.col("_found.lang")).otherwise(UNDETERMINED),
-        "lang_score": F.when(F.col("_letters"), F.col("_found.score")).otherwise(0.0)}).drop("_letters", "_found")
+        "lang_pred": F.when(F.col(letters), F.col(f"{best}.lang")).otherwise(UNDETERMINED),
+        "lang_score": F.when(F.col(letters), F.col(f"{best}.score")).otherwise(0.0)}).drop(letters, best)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion_spark.llm.text import WORD
+from medallion_spark.llm.text import WORD, unused
 from medallion_spark.session import checkpoint_root
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -152,7 +152,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents as often as the mix takes them, all columns unchanged.  Rows that
     repeat an id are each taken as often as the one taken most."""
-    copies = mix(docs, weights, max_repeats).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    own, times, copy = unused(docs, "_id", "_copies", "_copy")
+    copies = mix(docs, weights, max_repeats).where("copies > 0").groupBy(F.col("doc_id").alias(own)).agg(
+        F.max("copies").alias(times))
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(own)))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallion_spark.llm.text import covered, in_chunks, window_hashes, word_hashes
+from medallion_spark.llm.text import covered, in_chunks, unused, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 
@@ -155,8 +155,9 @@ def cut_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(total, pa.int64()),
                                            pa.array(removed, pa.int64())], ["kept_text", "n_words", "n_removed"])
 
-    found = repeated_windows(docs, width).withColumnsRenamed({"doc_id": "_id", "starts": "_starts"})
-    joined = docs.join(found, F.col("doc_id").cast("bigint") == F.col("_id"), "left")
-    cuts = joined.withColumn("_cut", cut(F.coalesce("text", F.lit("")).cast("binary"), "_starts"))
-    return cuts.withColumns({c: F.col(f"_cut.{c}") for c in ("kept_text", "n_words", "n_removed")}).drop(
-        "_id", "_starts", "_cut")
+    own, starts, parts = unused(docs, "_id", "_starts", "_cut")
+    found = repeated_windows(docs, width).withColumnsRenamed({"doc_id": own, "starts": starts})
+    joined = docs.join(found, F.col("doc_id").cast("bigint") == F.col(own), "left")
+    cuts = joined.withColumn(parts, cut(F.coalesce("text", F.lit("")).cast("binary"), starts))
+    return cuts.withColumns({c: F.col(f"{parts}.{c}") for c in ("kept_text", "n_words", "n_removed")}).drop(
+        own, starts, parts)

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from medallion_spark.llm import (
     bpe,
@@ -58,8 +59,6 @@ def lower(text):
 
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_duplicates_compare_full_contents(docs, weak):
-    from pyspark.sql import functions as F
-
     digest = (lambda c: F.lit("same")) if weak else exact_dedup.sha256
     groups = collections.defaultdict(list)
     for i, text in enumerate(ODD_TEXTS):
@@ -290,6 +289,16 @@ def test_languages_of_a_family_are_told_apart(spark):
     assert [(got[i].lang_pred, got[i].lang_score) for i in (100, 101, 102)] == [("und", 0.0)] * 3
 
 
+def test_columns_of_the_input_come_back_unchanged(docs):
+    names = ["_id", "_ID2", "_digest", "_check", "_copies", "_copy", "_starts", "_cut", "_letters", "_found", "__id"]
+    wide = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    for result in (exact_dedup.drop_duplicates(wide), mixing.take_mix(wide), substring_dedup.cut_repeats(wide),
+                   language_id.identify(wide, language_id.fit(wide))):
+        rows = result.collect()
+        assert rows and result.columns[:len(wide.columns)] == wide.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_empty_tables(spark, empty, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     results = [
