@@ -7,11 +7,11 @@ instead finds each requested rank with a distributed selection:
 1. Count rows per ``(group, value)``; the partial aggregate runs before the shuffle.
 2. Cut the value axis into ``buckets`` ranges at approximate equi-depth boundaries
    taken from those counts.  A hot group is then spread over all buckets.
-3. Running counts inside each ``(group, bucket)`` plus the total of the lower buckets
-   give every distinct value its exact rank interval.
-4. A per-group aggregate (partially combined before its shuffle) picks the values
-   whose interval holds a wanted rank and interpolates them in decimal arithmetic, so
-   the result is the correctly rounded double of the exact interpolated quantile.
+3. Total each ``(group, bucket)`` and keep the buckets that hold a wanted rank: at most
+   two per group and quantile.
+4. Running counts inside those buckets give their distinct values exact rank intervals.
+   The values at the wanted ranks are interpolated in decimal arithmetic, so the result
+   is the correctly rounded double of the exact interpolated quantile.
 
 Every window sees one ``(group, bucket)`` or one group's bucket totals, so no task
 holds more than about one bucket's share of the distinct values.
@@ -74,29 +74,21 @@ def _bucketed(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _ranked(counts: DataFrame, buckets: int) -> DataFrame:
-    """Each distinct (group, value) with its rank interval [_qstart, _qend) and the
-    group's number of non-null values ``_qn``."""
-    rows = _bucketed(counts, buckets)
-    running = Window.partitionBy(GROUP, _BUCKET).orderBy(_VALUE).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = rows.withColumn("_qcum", F.sum("_qweight").over(running))
-    totals = rows.groupBy(GROUP, _BUCKET).agg(F.max("_qcum").alias("_qbt"))
-    lower = Window.partitionBy(GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
+def _bucket_totals(rows: DataFrame, summary: dict[str, Column]) -> DataFrame:
+    """Per (group, bucket): non-null values ``_qbt``, those of the group's lower buckets
+    ``_qoff``, those of the whole group ``_qn``, and the group's ``summary`` aggregates."""
+    totals = rows.groupBy(GROUP, _BUCKET).agg(
+        F.sum("_qweight").alias("_qbt"), F.sum(_COUNT).alias(_COUNT),
+        F.min(_VALUE).alias("_qmin"), F.max(_VALUE).alias("_qmax"))
+    group = Window.partitionBy(GROUP)
+    lower = group.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
         GROUP,
         _BUCKET,
+        "_qbt",
         F.coalesce(F.sum("_qbt").over(lower), F.lit(0)).alias("_qoff"),
-        F.sum("_qbt").over(Window.partitionBy(GROUP)).alias("_qn"),
-    )
-    return rows.join(totals, [GROUP, _BUCKET]).select(
-        GROUP,
-        _VALUE,
-        _COUNT,
-        (F.col("_qoff") + F.col("_qcum") - F.col("_qweight")).alias("_qstart"),
-        (F.col("_qoff") + F.col("_qcum")).alias("_qend"),
-        "_qn",
+        F.sum("_qbt").over(group).alias("_qn"),
+        *[aggregate.over(group).alias(name) for name, aggregate in summary.items()],
     )
 
 
@@ -106,29 +98,32 @@ def _position(q: float) -> Column:
 
 
 def _exact(counts: DataFrame, quantiles: dict[str, float], buckets: int,
-           summary: list[Column], summary_names: list[str]) -> DataFrame:
-    ranked = _ranked(counts, buckets)
-    aggs = list(summary)
+           summary: dict[str, Column]) -> DataFrame:
     for name, q in quantiles.items():
         if not 0.0 <= q <= 1.0:
             raise ValueError(f"quantile {name}={q} is outside [0, 1]")
-        pos = _position(q)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        lo_here = (F.col("_qstart") <= lo) & (lo < F.col("_qend"))
-        hi_here = (F.col("_qstart") <= hi) & (hi < F.col("_qend"))
-        aggs += [
-            F.max(F.when(lo_here, F.col(_VALUE))).alias(f"_lo_{name}"),
-            F.max(F.when(hi_here, F.col(_VALUE))).alias(f"_hi_{name}"),
-            F.max(pos - F.floor(pos)).alias(f"_fr_{name}"),
-        ]
-    # Every (group, value) row takes part, so groups whose values are all null keep
-    # their row; the aggregate combines partial results before its shuffle.
-    picked = ranked.groupBy(GROUP).agg(*aggs)
-    out = [F.col(GROUP)] + [F.col(c) for c in summary_names]
-    for name in quantiles:
-        lo_v, hi_v, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        out.append((lo_v + (hi_v - lo_v) * frac).cast("double").alias(name))
-    return picked.select(*out)
+    rows = _bucketed(counts, buckets)
+    ranks = [end(_position(q)) for q in quantiles.values() for end in (F.floor, F.ceil)]
+    within = lambda rank, start, end: (start <= rank) & (rank < end)
+    # A group without values keeps its only bucket, and so its row.
+    needed = F.col("_qn") == 0
+    for rank in ranks:
+        needed |= within(rank, F.col("_qoff"), F.col("_qoff") + F.col("_qbt"))
+    running = Window.partitionBy(GROUP, _BUCKET).orderBy(_VALUE).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.join(_bucket_totals(rows, summary).where(needed), [GROUP, _BUCKET]).withColumn(
+        "_qend", F.col("_qoff") + F.sum("_qweight").over(running))
+    start = F.col("_qend") - F.col("_qweight")
+    picked = ranked.groupBy(GROUP).agg(
+        F.max("_qn").alias("_qn"), *[F.max(name).alias(name) for name in summary],
+        *[F.max(F.when(within(rank, start, F.col("_qend")), F.col(_VALUE))).alias(f"_rank{i}")
+          for i, rank in enumerate(ranks)])
+    out = []
+    for i, (name, q) in enumerate(quantiles.items()):
+        lower, upper = F.col(f"_rank{2 * i}"), F.col(f"_rank{2 * i + 1}")
+        between = _position(q) - F.floor(_position(q))
+        out.append((lower + (upper - lower) * between).cast("double").alias(name))
+    return picked.select(GROUP, *summary, *out)
 
 
 def _session_buckets(df: DataFrame) -> int:
@@ -166,17 +161,11 @@ def grouped_quantiles(
     if buckets is None:
         buckets = _session_buckets(df)
     counts = _value_counts(df, by, value)
-    summary = []
-    if count:
-        summary.append(F.sum(_COUNT).alias(count))
-    if minimum:
-        summary.append(F.min(_VALUE).alias(minimum))
-    if maximum:
-        summary.append(F.max(_VALUE).alias(maximum))
-    keep = [c for c in (count, minimum, maximum) if c]
-    result = _exact(counts, quantiles, buckets, summary, keep)
+    summary = {count: F.sum(_COUNT), minimum: F.min("_qmin"), maximum: F.max("_qmax")}
+    summary = {name: aggregate for name, aggregate in summary.items() if name}
+    result = _exact(counts, quantiles, buckets, summary)
     key_cols = [F.col(f"{GROUP}.{c}").alias(c) for c in by] if by else []
-    return result.select(*key_cols, *keep, *quantiles.keys())
+    return result.select(*key_cols, *summary, *quantiles)
 
 
 def grouped_median(
