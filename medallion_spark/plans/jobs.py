@@ -338,15 +338,18 @@ def sale_segment_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_snapshot_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold twice and read all four tables through one pointer lookup: each
-    row names the table, the version it was read from and its row count."""
+    """Row counts of the four gold tables as two readers see them: one opened gold before a
+    refresh and reads on during and after it, the other opens gold afterwards.
+
+    The first load holds the sale listings and the refresh all listings, so a table taken
+    from the other load would show in the counts."""
     wh = WH.Warehouse(spark, scratch_dir(spark, "warehouse"))
-    silver = silver_rows(spark, data_dir)
-    WH.gold_load(wh, silver)
-    version = wh.gold.current()
-    snapshot = wh.read_gold(version)
-    WH.gold_load(wh, silver)
-    rows = [(name, version, df.count()) for name, df in snapshot.tables().items()]
+    silver, readers = silver_rows(spark, data_dir), {}
+    for load in (L.sale_rows(silver), silver):
+        WH.gold_load(wh, load)
+        version = wh.gold.current()
+        readers[version] = wh.read_gold(version)
+    rows = [(name, version, df.count()) for version, gold in readers.items() for name, df in gold.tables().items()]
     return spark.createDataFrame(rows, "table_name string, version string, rows bigint")
 
 

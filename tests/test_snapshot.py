@@ -42,3 +42,18 @@ def test_merging_twice_changes_nothing_and_a_failed_merge_keeps_the_snapshot(spa
     for _ in range(2):
         assert _prices(S.merge_latest(spark, path, feed, files)) == merged
     assert S.read_snapshot(spark, path).count() == 21
+
+
+def test_readers_of_gold_see_one_load(spark, sf0001):
+    from medallion_spark.plans import jobs
+    from medallion_spark.plans.listings import sale_rows
+
+    silver, seen = jobs.silver_rows(spark, sf0001), {}
+    for row in jobs.gold_snapshot_consistency(spark, sf0001).collect():
+        seen.setdefault(row.version, {})[row.table_name] = row.rows
+    expected = [{"fact_listing": load.count(), "dim_listing_attributes": load.count(),
+                 "dim_property": load.select(*C.PROPERTY_KEYS).distinct().count(),
+                 "dim_location": load.select(*C.LOCATION_KEYS).distinct().count()}
+                for load in (sale_rows(silver), silver)]
+    assert list(seen.values()) == expected
+    assert expected[0]["fact_listing"] < expected[1]["fact_listing"]
