@@ -29,6 +29,9 @@ FAMILIES = {
 }
 #: Labelled documents per language that the machines are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
+#: Parts in which a language's documents are ranked before the best of all parts are, so no task
+#: sorts a frequent language.
+SALTS = 16
 UNDETERMINED = "und"
 
 _BUCKETS = 4096
@@ -110,9 +113,11 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     """Fits on at most ``per_language`` documents of each ``lang``, picked by a hash of their
     id.  Rows without text or language are left out; None if no row is left."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (usable.select("doc_id", "lang").withColumn("_place", F.row_number().over(order))
-              .where(F.col("_place") <= per_language).select("doc_id").distinct())
+    picked = usable.select("doc_id", "lang", (F.spark_partition_id() % SALTS).alias("_salt"))
+    for key in (["lang", "_salt"], ["lang"]):
+        order = Window.partitionBy(*key).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_language)
+    picked = picked.select("doc_id").distinct()
     rows = usable.join(F.broadcast(picked), "doc_id").select("lang", F.col("text").cast("binary"), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

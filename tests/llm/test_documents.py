@@ -355,3 +355,19 @@ def test_chat_windows_keep_to_the_budget(spark):
         for window in own if system and size(system) <= 175 else []:
             fresh = chat.parse(window.text[window.fresh_from:])
             assert chat.parse(window.text)[0] == system or sum(map(size, fresh)) + size(system) > 200
+
+
+@pytest.mark.parametrize("parts", [1, 40])
+def test_language_sample_does_not_depend_on_partitions(spark, monkeypatch, parts):
+    """The documents with the lowest hashes are fitted on, however the rows are spread."""
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                   F.when(F.col("id") % 5 == 0, "de").otherwise("en").alias("lang"))
+    expected = {lang: sorted(r.doc_id for r in rows.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).take(20))
+                for lang in ("de", "en")}
+    seen = []
+    monkeypatch.setattr(language_id, "LanguageModel", lambda vectors, languages: seen.append((vectors, languages)))
+    language_id.fit(rows.repartition(parts), per_language=20)
+    vectors, languages = seen[0]
+    assert languages == ["de"] * 20 + ["en"] * 20
+    ids = expected["de"] + expected["en"]
+    assert np.array_equal(vectors, language_id.features([f"text {i}".encode() for i in ids]))
