@@ -3,8 +3,10 @@
 import random
 
 from helpers import listing_rows
+from pyspark.sql import functions as F
 
 from medallion_spark.operators.chains import chain
+from medallion_spark.plans import reposts
 from medallion_spark.plans.reposts import FLAT, reposted_listings
 
 
@@ -37,6 +39,23 @@ def test_adverts_of_one_flat_share_most_words(spark):
     assert got == flats_by_hand(adverts) and len({flat for flat, _ in got.values()}) > 2
 
 
+def test_words_are_not_shuffled_one_by_one(spark, monkeypatch):
+    """The search ships at most a fifth of the words of long descriptions, beside whole texts."""
+    shipped = []
+    similar = reposts._similar_texts
+
+    def watched(texts, words, percent):
+        shipped.append((texts.agg(F.sum(F.size("keys"))).first()[0], words.agg(F.sum(F.size("words"))).first()[0]))
+        return similar(texts, words, percent)
+
+    monkeypatch.setattr(reposts, "_similar_texts", watched)
+    place = {"region": "r", "district": "d", "rooms": 2, "total_area_m2": 50, "floor": 3, "total_floors": 9}
+    rows = [{**place, "description": " ".join(f"w{i * 50 + j}" for j in range(100))} for i in range(6)]
+    assert {r.adverts for r in reposted_listings(listing_rows(spark, rows + rows[:1])).collect()} == {2}
+    keys, words = shipped[0]
+    assert keys <= 6 * 21 and words == 700
+
+
 def test_chains_end_at_the_smallest_node(spark):
     order = list(range(200))
     random.Random(6).shuffle(order)
