@@ -8,7 +8,7 @@ import pytest
 from helpers import listing_rows
 
 from medallion_spark import contracts as C
-from medallion_spark.plans import jobs
+from medallion_spark.plans import gold_merge, jobs
 from medallion_spark.plans.gold_merge import MergedGold, as_first_load, listings_with_keys
 
 
@@ -44,3 +44,18 @@ def test_keys_stay_and_grow_from_load_to_load(spark, tmp_path):
     assert not load([(0, {"region": "z"})])
     assert load([(0, {"region": "z", "listing_id": "new"}), (3, {"region": None, "listing_id": "id0"})])
     assert state()["new"][1] == 4 and state()["id0"] == first["id1"][:2] + (price,)
+
+
+def test_a_load_writes_only_what_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gold_merge, "FOLD", 3)
+    gold, day = MergedGold(spark, str(tmp_path)), dt.date(2025, 1, 1)
+    gold.merge(as_first_load(listing_rows(spark, [{"date_scraped": day, "region": "a"}] * 200)))
+    for n in range(1, 4):
+        row = {"listing_id": f"id{n}", "date_scraped": day + dt.timedelta(n), "region": f"r{n}", "price_usd": 5 if n != 2 else 0}
+        assert gold.merge(as_first_load(listing_rows(spark, [row])))
+        assert spark.read.parquet(gold.store.table_path(gold.store.current(), "fact_listing")).count() == 1
+    # Four loads: the first three lie in one run.
+    assert sorted(run.level for run in gold._runs() if run.name == "fact_listing") == [0, 1]
+    regions = {r.listing_id: r.region for r in listings_with_keys(gold.read()).collect()}
+    assert regions == {f"id{n}": "a" for n in range(200) if n != 2} | {"id1": "r1", "id3": "r3"}
+    assert gold.read().dim_listing_attributes.count() == 199
