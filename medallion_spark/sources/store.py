@@ -85,6 +85,20 @@ class LayerStore:
         names = [status.getPath().getName() for status in self._fs().listStatus(self._path(folder))]
         return {n.partition("=")[2]: f"{folder}/{n}" for n in names if n.startswith(f"{column}=")}
 
+    def note(self, version: str, name: str, lines: list[str]) -> None:
+        """Keeps a few lines of text in the (unpublished) version."""
+        out = self._fs().create(self._path(self.table_path(version, name)), False)
+        out.write(bytearray("\n".join(lines).encode()))
+        out.close()
+
+    def noted(self, version: str, name: str) -> list[str]:
+        """The lines of text kept under ``name``."""
+        source = self._fs().open(self._path(self.table_path(version, name)))
+        try:
+            return bytes(source.readAllBytes()).decode().split("\n")
+        finally:
+            source.close()
+
     def publish(self, version: str) -> None:
         """Switch readers to ``version`` by creating the next pointer file."""
         fs = self._fs()

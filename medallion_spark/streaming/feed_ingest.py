@@ -14,6 +14,9 @@ Every batch writes these four results into a folder of its own and then publishe
 together by creating one pointer file (see ``sources.store``).  A batch that stops
 anywhere before leaves an unpublished folder that nobody reads, and one that is replayed
 after it was published is skipped.  The stream's checkpoint keeps the progress.
+
+Each batch looks up what earlier ones brought.  Eight folders of typed lines are folded into
+one, eight of these into the next, so a batch opens few folders however many came before it.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("declared_rows", T.LongType(), True),
     T.StructField("scraper_version", T.StringType(), True),
 ])
+TYPED_SCHEMA = T.StructType(FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields)
+#: Folders of typed lines that are folded into one.
+FOLD = 8
 _COUNT_SCHEMA = "region string, week_start date, lines bigint, listings bigint"
 
 
@@ -50,13 +56,6 @@ def week_start(date_col: str = "date_scraped") -> Column:
     return F.date_trunc("week", F.col(date_col)).cast("date")
 
 
-def _within(df: DataFrame, column: str, other: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``column`` lies between the extremes it has in ``other``,
-    two values that let the scan skip most older files."""
-    low, high = other.agg(F.min(column), F.max(column)).first()
-    return df.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
 class FeedIngest:
     """One ingest from its landing and manifest folders to the tables under ``out_dir``.
 
@@ -76,6 +75,25 @@ class FeedIngest:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.store.table_path(v, table) for v in versions])
 
+    def _runs(self) -> list[tuple[int, str]]:
+        """The published folders of typed lines, each with how often its lines were folded."""
+        version = self.store.current()
+        lines = self.store.noted(version, "typed_folders") if version else []
+        return [(int(level), folder) for level, _, folder in (line.partition(" ") for line in lines)]
+
+    def _typed(self, runs: list[tuple[int, str]]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], TYPED_SCHEMA)
+        return self.spark.read.schema(TYPED_SCHEMA).parquet(*[folder for _, folder in runs])
+
+    def _fold(self, version: str, runs: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        level = 0
+        while len(full := [run for run in runs if run[0] == level]) >= FOLD:
+            level += 1
+            folder = self.store.write(version, f"typed_level{level}", self._typed(full).hint("rebalance"))
+            runs = [run for run in runs if run not in full] + [(level, folder)]
+        return runs
+
     def manifest(self) -> DataFrame:
         """The manifest rows that have landed by now."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.manifest_dir)
@@ -85,7 +103,7 @@ class FeedIngest:
 
     def ingested(self) -> DataFrame:
         """The typed table: one row per good distinct line."""
-        return self._read("typed", T.StructType(FEED_ROW_SCHEMA.fields[:2] + C.LISTING_SCHEMA.fields))
+        return self._typed(self._runs())
 
     def quarantined(self) -> DataFrame:
         """One row per failing field, however often its line was delivered."""
@@ -114,7 +132,8 @@ class FeedIngest:
             self._ingest(self.spark.createDataFrame([], FEED_ROW_SCHEMA), "settled")
 
     def _ingest(self, arrived: DataFrame, name: str) -> None:
-        version, before = f"{name}_{uuid.uuid4().hex}", self.ingested()
+        version, runs = f"{name}_{uuid.uuid4().hex}", self._runs()
+        before = self._typed(runs)
         manifest = self.manifest()  # lists the folder once, so that all steps see the same files
         lines = arrived.unionByName(self.waiting())
 
@@ -122,12 +141,18 @@ class FeedIngest:
             self.on_step(f"{name}:{table}")
             self.store.write(version, table, rows)
 
-        known = _within(before.select(*FD.LINE_KEY), "file_id", lines)
-        write("typed", FD.clean_lines(lines, manifest).join(known, FD.LINE_KEY, "left_anti"))
+        fresh = FD.clean_lines(lines, manifest)
+        if runs:
+            # Only lines of the files at hand leave the scan of earlier ones.
+            known = before.select(*FD.LINE_KEY).join(F.broadcast(lines.select("file_id").distinct()), "file_id", "left_semi")
+            fresh = fresh.join(known, FD.LINE_KEY, "left_anti")
+        write("typed", fresh)
         write("quarantine", FD.quarantine(lines.join(manifest, "file_id", "left_semi")))
         write("waiting", lines.join(manifest, "file_id", "left_anti"))
-        added = self.spark.read.parquet(self.store.table_path(version, "typed"))
+        folder = self.store.table_path(version, "typed")
+        added = self._typed([(0, folder)])
         write("weekly", weekly_additions(added, before))
+        self.store.note(version, "typed_folders", [f"{level} {path}" for level, path in self._fold(version, [*runs, (0, folder)])])
         self.on_step(f"{name}:publish")
         self.store.publish(version)
 
@@ -157,9 +182,8 @@ def weekly_additions(added: DataFrame, before: DataFrame) -> DataFrame:
         key = F.struct("region", week_start().alias("week_start"), "listing_id")
         return sales.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
-    sales = added.where("listing_type = 'Sale'")
-    had = per_listing(_within(before, "date_scraped", sales.select(week_start().alias("date_scraped")).unionAll(
-        sales.select(F.date_add(week_start(), 6))))).select("key", F.lit(True).alias("had"))
+    # The added lines are the small side, so those before them are scanned without moving them.
+    had = per_listing(before.join(added.select("listing_id"), "listing_id", "left_semi")).select("key", F.lit(True).alias("had"))
     new = F.col("had").isNull() & F.col("key.listing_id").isNotNull()
     return (per_listing(added).join(had, "key", "left")
             .groupBy("key.region", "key.week_start")

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from medallion_spark import contracts as C
+from medallion_spark.streaming import feed_ingest
 from medallion_spark.streaming.feed_ingest import FEED_ROW_SCHEMA, MANIFEST_SCHEMA, FeedIngest
 
 MONDAY = dt.date(2025, 1, 6)
@@ -78,3 +79,14 @@ def test_a_stop_at_any_step_loses_and_repeats_nothing(feed):
     feed.ingest.run_available()
     assert len(stopped) == 5 and feed.lines() == [(1, 1), (1, 2)]
     assert feed.weeks() == {("r", MONDAY, 1, 1), ("r", dt.date(2025, 1, 13), 1, 1)}
+
+
+def test_earlier_batches_are_read_from_few_folders(feed, monkeypatch):
+    monkeypatch.setattr(feed_ingest, "FOLD", 2)
+    feed.announce(1)
+    for n in range(4):
+        feed.land((1, n, f"l{n}", "2025-01-07"), (1, 0, "l0", "2025-01-07"))
+    feed.ingest.run_available()
+    assert len(feed.ingest.ingested().inputFiles()) == 1
+    assert feed.lines() == [(1, n) for n in range(4)]
+    assert feed.weeks() == {("r", MONDAY, 4, 4)}
