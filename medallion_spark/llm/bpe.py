@@ -31,6 +31,8 @@ _END = "\0"
 #: Distinct chunks that a generation of a task's memory holds, and pairs of tokens that it compares once.
 _REMEMBERED = 150_000
 _COMPARED = 250_000
+#: Marks that may close a word.  An apostrophe and ``<`` can begin pieces of their own.
+_CLOSING = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -112,7 +114,14 @@ class PrefixEncoder(dict):
         self.neighbours = _Neighbours(merges, halves)
         self.older: dict[bytes, bytes] = {}
         # Whether plain words are lower-cased pieces of their own, apart from a stop or comma after them.
-        self.plain_words = self._pieces("Ab. cD, e") == ["ab", ".", "cd", ",", "e"]
+        self.plain_words = self._pieces("Ab. cD, e***") == ["ab", ".", "cd", ",", "e", "***"]
+        # Latin, Greek and Cyrillic letters as they stand inside a piece, whatever letters are beside them.
+        self.letters: dict[int, str] = {}
+        for code in [*range(0x41, 0x250), *range(0x370, 0x530)] if self.plain_words else []:
+            pieces = self._pieces(f"a{chr(code)}a")
+            if chr(code).isalpha() and len(pieces) == 1:
+                self.letters[code] = pieces[0][1:-1]
+        self.is_word = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch if self.letters else lambda text: None
 
     def _pieces(self, text: str) -> list[str]:
         clean = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
@@ -138,6 +147,8 @@ class PrefixEncoder(dict):
     def _encode_chunk(self, chunk: bytes) -> bytes:
         if self.plain_words and chunk.isalpha():
             return _packed(self.piece(chunk.decode()))
+        if self.is_word(text := chunk.decode()):
+            return _packed(self.piece(text.translate(self.letters)))
         ids: list[int] = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and b"<" in chunk else [chunk]:
             if part in self.special:
@@ -151,8 +162,10 @@ class PrefixEncoder(dict):
         # Bytes count as letters only if they are ASCII.  These forms are not worth remembering.
         if self.plain_words and not chunk.islower() and chunk.isalpha():
             return self[chunk.lower()]
-        if self.plain_words and chunk[-1] in b".," and chunk[:-1].isalpha():
-            return self[chunk[:-1]] + self[chunk[-1:]]
+        if self.plain_words and chunk[-1] in _CLOSING:
+            word = chunk.rstrip(_CLOSING)
+            if word.isalpha() or self.is_word(word.decode()):
+                return self[word] + self[chunk[len(word):]]
         ids = self.older.get(chunk)
         if ids is None:
             ids = self._encode_chunk(chunk)

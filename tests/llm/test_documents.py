@@ -371,3 +371,17 @@ def test_language_sample_does_not_depend_on_partitions(spark, monkeypatch, parts
     assert languages == ["de"] * 20 + ["en"] * 20
     ids = expected["de"] + expected["en"]
     assert np.array_equal(vectors, language_id.features([f"text {i}".encode() for i in ids]))
+
+
+def test_words_with_marks_or_accents_are_encoded_as_words():
+    from array import array
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.PrefixEncoder(file.read())
+    # Made up for the test: accents alone and combined, marks that close a word or begin a piece.
+    text = "house house*** House,### Éclair éclair.. éclair*** Дом!) it's <s> a<b «ça» İ.. x_1"
+    assert encoder.encode(text.encode()) == array("i", Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids).tobytes()
+    assert b"house" in encoder and b"house***" not in encoder
