@@ -33,6 +33,8 @@ _REMEMBERED = 150_000
 _COMPARED = 250_000
 #: Marks that may close a word.  An apostrophe and ``<`` can begin pieces of their own.
 _CLOSING = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
+#: A stop or comma right after a plain word, at the end of a chunk.
+_STOP = re.compile(rb"[.,](?=[ \t-\r])(?<=[a-z].)")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -176,6 +178,10 @@ class PrefixEncoder(dict):
         return ids
 
     def encode(self, raw: bytes) -> bytes:
+        # Words then look the same wherever they stand, so most are remembered.  Case matters in added
+        # strings, which start with ``<``, and before combining accents: some join small letters only.
+        if self.plain_words and not any(mark in raw for mark in (b"<", b"\xcc", b"\xcd")):
+            raw = _STOP.sub(rb" \g<0>", raw.lower())
         return b"".join(map(self.__getitem__, raw.split()))
 
 

@@ -385,3 +385,19 @@ def test_words_with_marks_or_accents_are_encoded_as_words():
     text = "house house*** House,### Éclair éclair.. éclair*** Дом!) it's <s> a<b «ça» İ.. x_1"
     assert encoder.encode(text.encode()) == array("i", Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids).tobytes()
     assert b"house" in encoder and b"house***" not in encoder
+
+
+def test_encoding_looks_a_word_up_once_however_it_is_written(monkeypatch):
+    from array import array
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.PrefixEncoder(file.read())
+    library, looked_up, missing = Tokenizer.from_file(path), [], bpe.PrefixEncoder.__missing__
+    monkeypatch.setattr(bpe.PrefixEncoder, "__missing__", lambda self, chunk: looked_up.append(chunk) or missing(self, chunk))
+    # Made up for the test; capitals before accents that only small letters join with come last.
+    for text in ["House, house. HOUSE house, House. x", "a., b.) c's. 9. D. e, f,\n", "W̊. T̈, J̌ H̱ T̈́ İ É. x"]:
+        assert encoder.encode(text.encode()) == array("i", library.encode(text, add_special_tokens=False).ids).tobytes()
+        assert looked_up[:5] == [b"house", b",", b".", b"x", *looked_up[4:5]]
