@@ -141,14 +141,15 @@ class FeedIngest:
             self.on_step(f"{name}:{table}")
             self.store.write(version, table, rows)
 
+        # The dearest table comes last, so a batch that stops before it has little to repeat.
+        write("waiting", lines.join(manifest, "file_id", "left_anti"))
+        write("quarantine", FD.quarantine(lines.join(manifest, "file_id", "left_semi")))
         fresh = FD.clean_lines(lines, manifest)
         if runs:
             # Only lines of the files at hand leave the scan of earlier ones.
             known = before.select(*FD.LINE_KEY).join(F.broadcast(lines.select("file_id").distinct()), "file_id", "left_semi")
             fresh = fresh.join(known, FD.LINE_KEY, "left_anti")
         write("typed", fresh)
-        write("quarantine", FD.quarantine(lines.join(manifest, "file_id", "left_semi")))
-        write("waiting", lines.join(manifest, "file_id", "left_anti"))
         folder = self.store.table_path(version, "typed")
         added = self._typed([(0, folder)])
         write("weekly", weekly_additions(added, before))

@@ -90,3 +90,13 @@ def test_earlier_batches_are_read_from_few_folders(feed, monkeypatch):
     assert len(feed.ingest.ingested().inputFiles()) == 1
     assert feed.lines() == [(1, n) for n in range(4)]
     assert feed.weeks() == {("r", MONDAY, 4, 4)}
+
+
+def test_a_batch_writes_its_typed_lines_after_the_small_tables(feed):
+    """A batch that stops before them then repeats little."""
+    steps = []
+    feed.ingest.on_step = steps.append
+    feed.announce(1)
+    feed.land((1, 1, "a", "2025-01-07"))
+    feed.ingest.run_available()
+    assert steps == [f"batch0:{step}" for step in ("waiting", "quarantine", "typed", "weekly", "publish")]
