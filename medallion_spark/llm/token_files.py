@@ -25,9 +25,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,9 @@ from medallion_spark.llm.token_counts import _CUT, _RUN, TokenCounter
 KEYS_A_PART = 1 << 11
 #: Chunks that a generation of a task's memory holds.
 _REMEMBERED = 300_000
+#: Line starts and closing marks that a task keeps besides, and bytes of text that it splits at once.
+_REMEMBERED_BARE = 1 << 15
+_SPLIT_BYTES = 1 << 24
 _LAST_LATIN = "\u024f"
 SLOT = np.dtype([("fingerprint", "<u4"), ("file", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 _FILES = "file int, name string, first_id bigint, start bigint, n_tokens bigint, width int"
@@ -59,7 +64,8 @@ class _ByteSigns(dict):
 class TokenPacker(TokenCounter):
     """Maps a chunk to the packed token ids of one space and the chunk.
 
-    Words of Latin letters are pieces of their own, so they go straight to the merges.
+    Words of Latin letters are pieces of their own, so they go straight to the merges, and so
+    are the marks that close them.
     Chunks are remembered for two generations: frequent ones stay, rare ones make room.
     """
 
@@ -67,12 +73,15 @@ class TokenPacker(TokenCounter):
         super().__init__(spec)
         self.code = {"<u2": "H", "<u4": "I"}[dtype]
         self.older: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        self.closing = ""
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = self.by_chunk and not any(c.isalnum() for t in added for c in (t[:1], t[-1:]))
         if self.words:
             self.merge, self.signs = self.tokenizer.model.tokenize, _ByteSigns(self.tokenizer)
-            self.marks = {mark: self.whole(mark) for mark in ".,\n"}
+            self.space = self.signs[ord(" ")]
+            self.bare = lru_cache(_REMEMBERED_BARE)(lambda text: self._piece(text, text))
+            if all(t.strip(punctuation) for t in added):
+                self.closing = punctuation
 
     def _packed(self, ids: list[int]) -> bytes:
         numbers = array(self.code, ids)
@@ -86,18 +95,22 @@ class TokenPacker(TokenCounter):
     def _piece(self, text: str, word: str) -> bytes:
         """Ids of ``text``, which is ``word`` with or without a space before it."""
         if self.words and word.isalpha() and max(word) <= _LAST_LATIN:
-            return self._packed([t.id for t in self.merge(text.translate(self.signs))])
+            # ASCII letters stand for themselves.
+            signs = self.space + word if word.isascii() and text is not word else text.translate(self.signs)
+            return self._packed([t.id for t in self.merge(signs)])
         return self.whole(text)
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in self.marks and chunk[:-1].isalpha():
-            return self[chunk[:-1]] + self.marks[chunk[-1]]
-        if self.words and "\n" in chunk:
+        ids = self.older.get(chunk)
+        if ids is None and self.closing and not chunk[-1:].isalnum():
+            word = chunk.rstrip(self.closing)
+            if len(word) < len(chunk) and word.isalpha():
+                return self[word] + self.bare(chunk[len(word):])
+        if ids is None and self.words and "\n" in chunk:
             # A single line break between other characters is a piece of its own.
             before, _, after = chunk.partition("\n")
             if before and after and not before[-1].isspace() and not after[0].isspace():
-                return self[before] + self.marks["\n"] + (self._piece(after, after) if "\n" not in after else self.whole(after))
-        ids = self.older.get(chunk)
+                return self[before] + self.bare("\n") + (self.bare(after) if "\n" not in after else self.whole(after))
         if ids is None:
             ids = self._piece(" " + chunk, chunk)
         if len(self) >= _REMEMBERED:
@@ -112,6 +125,35 @@ class TokenPacker(TokenCounter):
         first, *rest = _CUT.split(text) if _RUN.search(text) else text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
+    def pack_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text.  A chunk is looked up once for many texts."""
+        if not self.by_chunk:
+            yield from (self.whole(text.as_py()) for text in texts)
+            return
+        parts = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _SPLIT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield from self._pack_part(texts[start:end])
+
+    def _pack_part(self, texts: pa.Array) -> Iterator[bytes]:
+        chunks = pc.split_pattern(texts, " ")
+        starts = chunks.offsets.to_numpy()
+        # No space stands before the first chunk of a text.
+        later = np.ones(starts[-1], bool)
+        later[starts[:-1]] = False
+        firsts = chunks.values.take(pa.array(starts[:-1])).to_pylist()
+        starts = starts - np.arange(len(starts))
+        found = chunks.values.filter(pa.array(later)).dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # Beside other white space a space may belong to another piece, which ``pack`` sorts out.
+        spaced = np.array([not chunk or chunk[0].isspace() for chunk in distinct], bool)
+        ids = pa.array([b"" if odd else self[chunk] for odd, chunk in zip(spaced.tolist(), distinct)], pa.large_binary())
+        odd = np.concatenate([[0], np.cumsum(spaced[found.indices.to_numpy()])])[starts]
+        _, ends, joined = ids.take(found.indices).buffers()
+        at, joined = np.frombuffer(ends, np.int64)[starts].tolist(), memoryview(joined or b"")
+        for i, (first, is_odd) in enumerate(zip(firsts, np.diff(odd).tolist())):
+            yield self.pack(texts[i].as_py()) if is_odd else self.whole(first) + joined[at[i]:at[i + 1]]
+
 
 @lru_cache(maxsize=1)
 def _packer(spec: str, dtype: str) -> TokenPacker:
@@ -190,10 +232,9 @@ def _write_ids(docs: DataFrame, tokenizer: str, end_id: int, folder: str, dtype:
         with store.open_output_stream(f"{path}/ids/{name}") as out:
             for batch in chain([first], batches):
                 counts = []
-                for text in batch["text"]:
-                    raw = packer.pack(text.as_py()) + end
-                    out.write(raw)
-                    counts.append(len(raw) // width)
+                for ids in packer.pack_all(batch["text"]):
+                    out.write(ids + end)
+                    counts.append(len(ids) // width + 1)
                 offsets = offset + np.cumsum([0, *counts])
                 offset = int(offsets[-1])
                 yield pa.record_batch([batch["doc_id"], pa.array([name] * len(counts), pa.string()), pa.array(offsets[:-1]),

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,3 +86,24 @@ def test_packed_texts_equal_those_of_the_library(tokenizer):
     for _ in range(20_000):
         text = "".join(rng.choice(parts) + rng.choice(["", "", " "]) for _ in range(rng.randrange(9)))
         assert np.frombuffer(packer.pack(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_texts_packed_together_share_their_lookups(tokenizer, monkeypatch):
+    looked_up = []
+
+    class Packer(token_files.TokenPacker):
+        def __missing__(self, chunk):
+            looked_up.append(chunk)
+            return super().__missing__(chunk)
+
+    with open(tokenizer) as spec:
+        packer = Packer(spec.read(), "<u2")
+    library, rng = Tokenizer.from_file(tokenizer), random.Random(3)
+    assert len(set(packer.pack_all(pa.array(["One word. Two"] * 50)))) == 1
+    assert looked_up.count("word.") == 1
+    monkeypatch.setattr(token_files, "_SPLIT_BYTES", 1000)
+    parts = ["word", "É", "'s", "'", ".", "!!", "&", "<", "|", "_", "\n", "\t", " ", " ", " ", "12", "²", "<|endoftext|>", "á", "日", "\xa0", "\0"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    for text, ids in zip(texts, packer.pack_all(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    assert list(packer.pack_all(pa.array([], pa.string()))) == []
