Find the links of a chain once, not once for each direction (reposted_listings)

Symptom: reposted_listings compared the descriptions of every candidate pair twice, and each round of chaining read its state twice and once more to see whether anything had moved.
Evidence: the links were a union of both directions, so the plan held the final comparison twice; the renamed state could not share a shuffle with itself.
Fix: both directions come from one pass over the links, both joins of a round use the same read of the state, and a flag per row lets the last check skip whole files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2689 -> 2246 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13789 -> 10452 s, shuffle 56.45 -> 55.97 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 29.13 GB, longest task 82 -> 75 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2598 -> 2141 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,14 +25,18 @@ def chain(links: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    both = written(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    # One pass gives both directions: as a union, whatever finds the links would run twice.
+    both = written(links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).distinct(), "links")
     state = written(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("root")), "start")
     for number in count():
-        near = (both.join(state.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+        # Both joins take the state as it is, so it is read and shuffled once.
+        near = (both.withColumnRenamed("b", "node").join(state, "node").groupBy(F.col("a").alias("node"))
                 .agg(F.min("root").alias("near")))
         hung = state.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         above = hung.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        moved = written(hung.join(above, "root").select("node", F.col("next").alias("root"), "old"), f"round-{number}")
-        state = moved.select("node", "root")
-        if not moved.where("root != old").take(1):
+        reached = written(hung.join(above, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("old")).alias("moved")),
+                          f"round-{number}")
+        state = reached.select("node", "root")
+        # Files note whether any of their rows moved, so this reads no rows after the last round.
+        if not reached.where("moved").take(1):
             return state

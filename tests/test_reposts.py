@@ -64,5 +64,23 @@ def test_chains_end_at_the_smallest_node(spark):
     assert got == {n: min(part) for part in (order[:120], order[120:]) for n in part}
 
 
+def test_links_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(node):
+        found.add(1)
+        return node
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a int, b int").select(seen.asNondeterministic()("a").alias("a"), "b")
+    assert {r.node: r.root for r in chain(links).collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert found.value == 3
+
+
+def test_links_without_a_node_join_nothing(spark):
+    links = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (None, 2), (4, None), (None, None)], "a int, b int")
+    assert {r.node: r.root for r in chain(links).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_no_adverts(spark):
     assert reposted_listings(listing_rows(spark, [{"description": "no place given"}])).collect() == []
