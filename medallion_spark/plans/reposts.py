Split descriptions once and look up common words once (reposted_listings)

Symptom: most CPU time of reposted_listings went into splitting descriptions and comparing their words, more often than the job needs.
Evidence: the filter on the number of words was pushed below the split, so each description was split twice; the final comparison held the common words of a pair twice; words were sorted by a comparison in interpreted lambdas.
Fix: wordless descriptions drop out by a look for any character that is not white space, the similarity rule names the common words once, and words are sorted by sort_array.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2689 -> 2246 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13789 -> 10452 s, shuffle 56.45 -> 55.97 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 29.13 GB, longest task 82 -> 75 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2598 -> 2141 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,7 +25,7 @@ WORD_GROUPS = 8192
 
 def distinct_words(text: str) -> Column:
     """The lower-cased words of a text, each once, in order."""
-    return F.array_sort(F.array_distinct(F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != "")))
+    return F.sort_array(F.array_distinct(F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != "")))
 
 
 def _rarest_first(adverts: DataFrame) -> Column:
@@ -36,7 +36,7 @@ def _rarest_first(adverts: DataFrame) -> Column:
     counts = F.split(F.lit(",".join(str(uses.get(i, 0)) for i in range(WORD_GROUPS))), ",").cast("array<bigint>")
     ranked = F.transform("words", lambda word: F.struct(
         F.get(counts, F.pmod(F.xxhash64(word), F.lit(WORD_GROUPS)).cast("int")).alias("uses"), word.alias("word")))
-    return F.array_sort(ranked)["word"]
+    return F.sort_array(ranked)["word"]
 
 
 def _parity(half: int) -> Column:
@@ -63,7 +63,8 @@ def _similar_texts(texts: DataFrame, words: DataFrame, percent: int) -> DataFram
     common = F.size(F.array_intersect(F.split("words_a", " "), F.split("words_b", " ")))
     # As a plain equality this would join the key, and the texts would be shuffled once for each side.
     same_flat = F.size(F.array_distinct(F.array("flat_a", "flat_b"))) == 1
-    return (found.join(one, "a").join(two, "b").where(same_flat & (common * 100 >= (size[0] + size[1] - common) * percent))
+    # common / (all words - common) >= percent / 100, with the common words looked up once.
+    return (found.join(one, "a").join(two, "b").where(same_flat & (common * (100 + percent) >= (size[0] + size[1]) * percent))
             .select("a", "b"))
 
 
@@ -82,9 +83,11 @@ def reposted_listings(listings: DataFrame, percent: int = 80) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = listings.dropna(subset=FLAT).select("listing_id", F.struct(*FLAT).alias("flat"), distinct_words("description").alias("words"))
+    # A filter on the words themselves would split every description a second time.
+    rows = (listings.dropna(subset=FLAT).where(F.col("description").rlike(r"\S"))
+            .select("listing_id", F.struct(*FLAT).alias("flat"), distinct_words("description").alias("words")))
     text = F.unhex(F.sha2(F.to_json(F.struct("flat", "words")), 256)).alias("text")
-    adverts = written(rows.where(F.size("words") > 0).select("*", text), "adverts")
+    adverts = written(rows.select("*", text), "adverts")
     # Two texts that share s of n words share one of the n - s + 1 rarest.
     n = F.size("words")
     rarest = F.slice(_rarest_first(adverts), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))

@@ -64,6 +64,21 @@ def test_chains_end_at_the_smallest_node(spark):
     assert got == {n: min(part) for part in (order[:120], order[120:]) for n in part}
 
 
+def test_descriptions_are_split_once(spark, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(description):
+        split.add(1)
+        return sorted(set((description or "").split()))
+
+    monkeypatch.setattr(reposts, "distinct_words", words)
+    place = {"region": "r", "district": "d", "rooms": 2, "total_area_m2": 50, "floor": 3, "total_floors": 9}
+    adverts = [{**place, "description": text} for text in ["a b c", "c b a", "x y z", None, "", " \n\t"]]
+    assert {r.listing_id for r in reposted_listings(listing_rows(spark, adverts)).collect()} == {"id0", "id1"}
+    assert split.value == 3
+
+
 def test_links_are_found_once(spark):
     found = spark.sparkContext.accumulator(0)
 
