Go on after the finished tables when a stopped batch is replayed (feed_restart_exactly_once)

Symptom: every time the feed ingest stopped within a batch, the restart read the batch's lines again for tables that the stopped attempt had already written in full.
Evidence: five stops in one batch led to five writes of the waiting lines, four of the quarantine, three of the typed lines and two of the weekly counts, each with its own scans.
Fix: a replay with the same published tables and manifest files gets the same folder and skips the steps marked there as finished; a half-written table is never read, and the batch then starts over in a new folder.
Effect: at 1 GB of input CPU 2215 -> 1743 s, shuffle 3.53 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 9144 -> 5374 s, shuffle 21.67 -> 11.83 GB, spill 0.00 -> 0.00 GB, read 43.14 -> 13.00 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 2234 -> 1664 s, shuffle 3.53 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.21 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -99,6 +99,21 @@ class LayerStore:
         finally:
             source.close()
 
+    def begin(self, version: str, step: str) -> None:
+        """Marks a step of the (unpublished) version as begun."""
+        self.note(version, f"_steps/{step}.begun", [])
+
+    def finish(self, version: str, step: str) -> None:
+        """Marks a step of the (unpublished) version as done in full."""
+        self.note(version, f"_steps/{step}.finished", [])
+
+    def steps(self, version: str) -> dict[str, bool]:
+        """The steps that a version has begun, each with whether it was finished."""
+        fs, folder = self._fs(), self._path(self.table_path(version, "_steps"))
+        names = {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+        return {name.removesuffix(".begun"): name.replace(".begun", ".finished") in names
+                for name in names if name.endswith(".begun")}
+
     def publish(self, version: str) -> None:
         """Switch readers to ``version`` by creating the next pointer file."""
         fs = self._fs()

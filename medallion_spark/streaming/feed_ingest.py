@@ -12,8 +12,10 @@ micro-batch of a Structured Streaming file source
 
 Every batch writes these four results into a folder of its own and then publishes them
 together by creating one pointer file (see ``sources.store``).  A batch that stops
-anywhere before leaves an unpublished folder that nobody reads, and one that is replayed
-after it was published is skipped.  The stream's checkpoint keeps the progress.
+anywhere before leaves an unpublished folder that nobody reads.  When it is replayed it goes
+on there after the last finished table; if it stopped while a table was being written, it
+starts over in a new folder.  A batch that is replayed after it was published is skipped.
+The stream's checkpoint keeps the progress.
 
 Each batch looks up what earlier ones brought.  Eight folders of typed lines are folded into
 one, eight of these into the next, so a batch opens few folders however many came before it.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,15 +134,31 @@ class FeedIngest:
         if not self.waiting().join(self.manifest(), "file_id", "left_semi").isEmpty():
             self._ingest(self.spark.createDataFrame([], FEED_ROW_SCHEMA), "settled")
 
+    def _version(self, name: str, manifest: DataFrame) -> str:
+        """The folder of a batch.  A replay brings the same lines; if the published tables and the
+        manifest files are the same as well, it gets the same folder, unless that has a
+        half-written table."""
+        seen = "\n".join([self.store.current() or "", *sorted(manifest.inputFiles())])
+        versions = (f"{name}_{uuid.uuid5(uuid.NAMESPACE_OID, f'{number} {seen}').hex}" for number in count())
+        return next(version for version in versions if all(self.store.steps(version).values()))
+
     def _ingest(self, arrived: DataFrame, name: str) -> None:
-        version, runs = f"{name}_{uuid.uuid4().hex}", self._runs()
+        runs = self._runs()
         before = self._typed(runs)
         manifest = self.manifest()  # lists the folder once, so that all steps see the same files
         lines = arrived.unionByName(self.waiting())
+        version = self._version(name, manifest)
+        finished = self.store.steps(version)
+
+        def once(step: str, work: Callable[[], object]) -> None:
+            if step not in finished:
+                self.store.begin(version, step)
+                work()
+                self.store.finish(version, step)
 
         def write(table: str, rows: DataFrame) -> None:
             self.on_step(f"{name}:{table}")
-            self.store.write(version, table, rows)
+            once(table, lambda: self.store.write(version, table, rows))
 
         # The dearest table comes last, so a batch that stops before it has little to repeat.
         write("waiting", lines.join(manifest, "file_id", "left_anti"))
@@ -153,7 +172,8 @@ class FeedIngest:
         folder = self.store.table_path(version, "typed")
         added = self._typed([(0, folder)])
         write("weekly", weekly_additions(added, before))
-        self.store.note(version, "typed_folders", [f"{level} {path}" for level, path in self._fold(version, [*runs, (0, folder)])])
+        once("typed_folders", lambda: self.store.note(
+            version, "typed_folders", [f"{level} {path}" for level, path in self._fold(version, [*runs, (0, folder)])]))
         self.on_step(f"{name}:publish")
         self.store.publish(version)
 

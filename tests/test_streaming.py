@@ -81,6 +81,69 @@ def test_a_stop_at_any_step_loses_and_repeats_nothing(feed):
     assert feed.weeks() == {("r", MONDAY, 1, 1), ("r", dt.date(2025, 1, 13), 1, 1)}
 
 
+def test_a_replayed_batch_goes_on_after_its_finished_tables(feed, monkeypatch):
+    written, stopped = [], []
+    write = feed.ingest.store.write
+
+    def watched(version, table, rows):
+        written.append(table)
+        return write(version, table, rows)
+
+    def stop_once(step):
+        if step not in stopped:
+            stopped.append(step)
+            raise RuntimeError(step)
+
+    monkeypatch.setattr(feed.ingest.store, "write", watched)
+    feed.ingest.on_step = stop_once
+    feed.announce(1)
+    feed.land((1, 1, "a", "2025-01-07"), (1, 2, "b", "bad date"))
+    for _ in range(5):
+        with pytest.raises(Exception):
+            feed.ingest.run_available()
+    feed.ingest.run_available()
+    assert written == ["waiting", "quarantine", "typed", "weekly"]
+    assert feed.lines() == [(1, 1)] and feed.weeks() == {("r", MONDAY, 1, 1)}
+
+
+def test_a_half_written_table_is_left_alone(feed, monkeypatch):
+    write = feed.ingest.store.write
+
+    def broken(version, table, rows):
+        write(version, table, rows)
+        if table == "typed":
+            raise RuntimeError("stopped before the last file")
+
+    feed.announce(1)
+    feed.land((1, 1, "a", "2025-01-07"), (1, 2, "b", "2025-01-14"))
+    with monkeypatch.context() as patch:
+        patch.setattr(feed.ingest.store, "write", broken)
+        for _ in range(2):
+            with pytest.raises(Exception):
+                feed.ingest.run_available()
+    feed.ingest.run_available()
+    assert feed.lines() == [(1, 1), (1, 2)]
+    assert feed.weeks() == {("r", MONDAY, 1, 1), ("r", dt.date(2025, 1, 13), 1, 1)}
+
+
+def test_a_manifest_row_that_arrives_during_a_stop_counts(feed):
+    def stop(step):
+        if step == "batch0:typed":
+            raise RuntimeError(step)
+
+    feed.announce(1)
+    feed.land((1, 1, "a", "2025-01-07"), (2, 1, "b", "2025-01-07"))
+    feed.ingest.on_step = stop
+    with pytest.raises(Exception):
+        feed.ingest.run_available()
+    feed.announce(2)
+    steps = []
+    feed.ingest.on_step = steps.append
+    feed.ingest.run_available()
+    assert feed.lines() == [(1, 1), (2, 1)] and feed.weeks() == {("r", MONDAY, 2, 2)}
+    assert feed.ingest.waiting().count() == 0 and steps[-1] == "batch0:publish"
+
+
 def test_earlier_batches_are_read_from_few_folders(feed, monkeypatch):
     monkeypatch.setattr(feed_ingest, "FOLD", 2)
     feed.announce(1)
