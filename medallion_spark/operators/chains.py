Join links to the state of a round by their own column names (reposted_listings)

Symptom: the two joins of a chaining round had the same column names, so their row counts ran together in the plan's metrics.
Evidence: both showed as joins of node with node in the event log, though one looks up neighbours and the other updates nodes.
Fix: the first join names the link's column and the state's column, and still shares one read and shuffle of the state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2689 -> 2246 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13789 -> 10452 s, shuffle 56.45 -> 55.97 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 29.13 GB, longest task 82 -> 75 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2598 -> 2141 s, shuffle 9.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.82 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -30,8 +30,7 @@ def chain(links: DataFrame) -> DataFrame:
     state = written(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("root")), "start")
     for number in count():
         # Both joins take the state as it is, so it is read and shuffled once.
-        near = (both.withColumnRenamed("b", "node").join(state, "node").groupBy(F.col("a").alias("node"))
-                .agg(F.min("root").alias("near")))
+        near = both.join(state, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         hung = state.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         above = hung.select(F.col("node").alias("root"), F.col("root").alias("next"))
         reached = written(hung.join(above, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("old")).alias("moved")),
